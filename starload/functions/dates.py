@@ -50,3 +50,12 @@ def is_weekend(d: Column | str) -> Column:
 def event_date(ts: Column | str) -> Column:
     """The day of a timestamp."""
     return F.to_date(_c(ts))
+
+
+def ts_ntz(value) -> Column:
+    """A timestamp-without-time-zone literal. Built from text, so it never
+    moves with the session or Python time zone."""
+    if isinstance(value, Column):
+        return value.cast("timestamp_ntz")
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")

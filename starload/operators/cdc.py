@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from starload.constants import OP_AFTER, OP_BEFORE, OP_DELETE, OP_INSERT, OPEN_END
 from starload.functions.lsn import lsn_hex, lsn_literal
 from starload.schema import EntitySpec
+from starload.functions.dates import ts_ntz
 
 LOG_ORDER = ("start_lsn", "seqval", "operation")
 
@@ -35,7 +36,7 @@ def invalid_reason(open_end=OPEN_END) -> Column:
     return (
         F.when(op.isNull() | ~op.between(1, 4), F.lit("bad_operation"))
         .when(ts.isNull(), F.lit("null_last_modified"))
-        .when(ts >= F.lit(open_end), F.lit("past_sentinel"))
+        .when(ts >= ts_ntz(open_end), F.lit("past_sentinel"))
     )
 
 

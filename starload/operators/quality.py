@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starload.constants import OP_AFTER, OP_DELETE, OP_INSERT, OPEN_END
 from starload.functions.lsn import lsn_hex
+from starload.functions.dates import ts_ntz
 
 
 def count_if(cond: Column) -> Column:
@@ -57,7 +58,7 @@ def scd2_integrity(dim: DataFrame, key: str, name: str, open_end=OPEN_END) -> Da
     (start_date, dimkey) order per key, where one's end is not the next's
     start).
     """
-    is_open = F.col("end_date") == F.lit(open_end)
+    is_open = F.col("end_date") == ts_ntz(open_end)
     basic = dim.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.countDistinct(key).alias("natural_keys"),

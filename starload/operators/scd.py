@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from starload.constants import OP_AFTER, OP_INSERT, OPEN_END
 from starload.operators.keys import max_key, with_surrogate_key
 from starload.schema import EntitySpec, conform
+from starload.functions.dates import ts_ntz
 
 CHAIN_ORDER = ("start_lsn", "command_id", "operation")
 
@@ -37,22 +38,22 @@ def open_version(changes: DataFrame, spec: EntitySpec, open_end=OPEN_END) -> Dat
         F.col(spec.key),
         *[F.col(n) for n in spec.payload_names],
         F.col("last_modified").alias("start_date"),
-        F.lit(open_end).alias("end_date"),
+        ts_ntz(open_end).alias("end_date"),
     )
 
 
 def current_versions(dim: DataFrame, open_end=OPEN_END) -> DataFrame:
     """The open version of every key."""
-    return dim.where(F.col("end_date") == F.lit(open_end))
+    return dim.where(F.col("end_date") == ts_ntz(open_end))
 
 
 def closed_versions(dim: DataFrame, open_end=OPEN_END) -> DataFrame:
-    return dim.where(F.col("end_date") != F.lit(open_end))
+    return dim.where(F.col("end_date") != ts_ntz(open_end))
 
 
 def as_of(dim: DataFrame, ts, open_end=OPEN_END) -> DataFrame:
     """Per key, the version with start_date <= ts < end_date."""
-    t = F.lit(ts)
+    t = ts_ntz(ts)
     return dim.where((F.col("start_date") <= t) & (t < F.col("end_date")))
 
 
@@ -68,7 +69,7 @@ def _chain(rows: DataFrame, spec: EntitySpec, open_end) -> DataFrame:
     w = Window.partitionBy(spec.key).orderBy("_seq", *CHAIN_ORDER)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     chained = rows.withColumn("start_date", F.max("_ts").over(running))
-    return chained.withColumn("end_date", F.coalesce(F.lead("start_date").over(w), F.lit(open_end)))
+    return chained.withColumn("end_date", F.coalesce(F.lead("start_date").over(w), ts_ntz(open_end)))
 
 
 def number_versions(versions: DataFrame, spec: EntitySpec, offset: int, batch: Column | None = None) -> DataFrame:
@@ -115,7 +116,7 @@ def scd2_merge(
         offset = max_key(dim, "dimkey")
     keyed = number_versions(versions, spec, offset)
     touched = keyed.select(spec.key).distinct()
-    is_open = F.col("end_date") == F.lit(open_end)
+    is_open = F.col("end_date") == ts_ntz(open_end)
     untouched = dim.where(~is_open).unionByName(dim.where(is_open).join(touched, spec.key, "left_anti"))
     heads = dim.where(is_open).join(touched, spec.key, "left_semi").select(
         "dimkey",
@@ -147,5 +148,5 @@ def validate_versions(staged: DataFrame, spec: EntitySpec, open_end=OPEN_END) ->
     after the open end. Staging quarantines such rows, so this is empty for
     staged input."""
     ts = F.col("last_modified")
-    bad = F.col(spec.key).isNull() | ts.isNull() | (ts >= F.lit(open_end))
+    bad = F.col(spec.key).isNull() | ts.isNull() | (ts >= ts_ntz(open_end))
     return _versions(staged).where(bad)

@@ -45,6 +45,7 @@ from starload.plans.sales import (
 from starload.schema import conform
 from starload.sources import tables
 from starload.sources.storage import scratch_folder
+from starload.functions.dates import ts_ntz
 
 REPORT_SCHEMA = T.StructType(
     [
@@ -115,7 +116,7 @@ def load_batch(spark: SparkSession, feeds: dict[str, DataFrame], root: str, batc
         tables.write_snapshot(merged, root, table, batch_id, sort_by=["dimkey"])
         dims[spec.name] = tables.read_snapshot(spark, root, table, batch_id, spec.dimension_schema())
         counts = dims[spec.name].agg(
-            F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("end_date") == F.lit(OPEN_END), 1)).alias("o")
+            F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("end_date") == ts_ntz(OPEN_END), 1)).alias("o")
         ).first()
         dim_rows += counts["n"]
         open_rows += counts["o"]

@@ -15,6 +15,7 @@ from starload.functions.money import SUM_TYPE, line_amount, money_sum
 from starload.operators.quality import count_if
 from starload.operators.ranking import running_total, top_k_per_group
 from starload.plans.sales import ORDER, Star, order_lines, read_changes
+from starload.functions.dates import ts_ntz
 
 
 def _with_day(fact: DataFrame, calendar: DataFrame, columns=("year", "month", "quarter", "isweekend", "date")) -> DataFrame:
@@ -244,7 +245,7 @@ def revenue_current_vs_historical_country(spark: SparkSession, folder: str) -> D
     dim = star.dimension("customer")
     fact = star.fact().where(F.col("order_item_id").isNotNull())
     hist = _version(dim, "customerkey", {"_hist": "country", "_cid": "customer_id"})
-    current = dim.where(F.col("end_date") == F.lit(OPEN_END)).select(
+    current = dim.where(F.col("end_date") == ts_ntz(OPEN_END)).select(
         F.col("customer_id").alias("_cid"), F.col("country").alias("_curr")
     )
     x = fact.join(hist, "customerkey", "left").join(current, "_cid", "left")
