@@ -41,7 +41,9 @@ def invalid_reason(open_end=OPEN_END) -> Column:
 
 
 def is_valid(open_end=OPEN_END) -> Column:
-    return invalid_reason(open_end).isNull()
+    """A plain conjunction, so each term can be pushed to the scan."""
+    ts = F.col("last_modified")
+    return F.col("operation").between(1, 4) & ts.isNotNull() & (ts < ts_ntz(open_end))
 
 
 def quarantine(changes: DataFrame, open_end=OPEN_END) -> DataFrame:
