@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,12 +43,16 @@ def with_surrogate_key(
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
     part = F.spark_partition_id()
+    # Sampling the range bounds and writing the checkpoint both read the
+    # input; keep it so its upstream joins run once.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
     ranged = (
-        df.repartitionByRange(n, *order)
+        source.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_sk_part", part)
         .withColumn("_sk_pos", F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33))
     ).checkpoint(eager=True)
+    source.unpersist()
     sizes = ranged.groupBy("_sk_part").agg(F.count(F.lit(1)).alias("_sk_n"))
     earlier = Window.orderBy("_sk_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("_sk_part", F.coalesce(F.sum("_sk_n").over(earlier), F.lit(0)).alias("_sk_start"))
