@@ -54,16 +54,22 @@ def running_total(
     )
     before = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *group,
-        "_chunk",
-        F.coalesce(F.sum("_chunk_sum").over(before), F.lit(0)).alias("_off_sum"),
+        *[F.col(g).alias(f"_o_{g}") for g in group],
+        F.col("_chunk").alias("_o_chunk"),
+        F.sum("_chunk_sum").over(before).alias("_off_sum"),
         F.coalesce(F.sum("_chunk_n").over(before), F.lit(0)).alias("_off_n"),
     )
     inside = Window.partitionBy(*group, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = chunked.withColumn("_in_sum", F.sum(value).over(inside)).withColumn(
         "_in_n", F.count(F.lit(1)).over(inside)
     )
-    joined = local.join(offsets, [*group, "_chunk"])
-    return joined.withColumn(total_name, F.col("_in_sum") + F.col("_off_sum")).withColumn(
+    # Null-safe, so rows with a null group or chunk are kept.
+    cond = F.col("_chunk").eqNullSafe(F.col("_o_chunk"))
+    for g in group:
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_o_{g}"))
+    joined = local.join(offsets, cond).drop(*[f"_o_{g}" for g in group], "_o_chunk")
+    both_null = F.col("_in_sum").isNull() & F.col("_off_sum").isNull()
+    total = F.when(~both_null, F.coalesce(F.col("_in_sum"), F.lit(0)) + F.coalesce(F.col("_off_sum"), F.lit(0)))
+    return joined.withColumn(total_name, total).withColumn(
         count_name, F.col("_in_n") + F.col("_off_n")
     ).drop("_chunk", "_in_sum", "_in_n", "_off_sum", "_off_n")

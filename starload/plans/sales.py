@@ -253,21 +253,27 @@ class Star:
             self._state["calendar"] = date_dimension(self.spark)
         return self._state["calendar"]
 
+    def _history(self, entity: str) -> list[DataFrame]:
+        """The dimension after each batch, merged batch by batch."""
+        key = ("history", entity)
+        if key not in self._state:
+            spec = SPECS[entity]
+            dim = empty(self.spark, spec.dimension_schema())
+            history = []
+            for b in range(1, self.n_batches + 1):
+                dim = scd2_merge(dim, self.staged_batch(entity, b), spec, offset=0 if b == 1 else None)
+                dim = dim.persist(StorageLevel.MEMORY_AND_DISK)
+                history.append(dim)
+            self._state[key] = history
+        return self._state[key]
+
     def _load(self) -> None:
         if "fact" in self._state:
             return
-        dims = {s.name: empty(self.spark, s.dimension_schema()) for s in DIMENSIONS}
-        history: list[dict[str, DataFrame]] = []
         facts = []
         offset = 0
         for b in range(1, self.n_batches + 1):
-            dims = {
-                s.name: scd2_merge(
-                    dims[s.name], self.staged_batch(s.name, b), s, offset=0 if b == 1 else None
-                ).persist(StorageLevel.MEMORY_AND_DISK)
-                for s in DIMENSIONS
-            }
-            history.append(dims)
+            dims = {s.name: self._history(s.name)[b - 1] for s in DIMENSIONS}
             lines = order_lines(self.staged_batch("order", b), self.staged_batch("order_item", b))
             resolved = resolve_keys(
                 lines, dims["customer"], dims["product"], dims["supplier"], self.calendar(), self.ts, self.bounds
@@ -279,14 +285,12 @@ class Star:
         fact = facts[0]
         for f in facts[1:]:
             fact = fact.unionByName(f)
-        self._state["history"] = history
         self._state["fact"] = fact
 
     def dimension(self, entity: str, after_batch: int | None = None) -> DataFrame:
         """A dimension after the given batch (default: the last)."""
-        self._load()
         b = self.n_batches if after_batch is None else after_batch
-        return self._state["history"][b - 1][entity]
+        return self._history(entity)[b - 1]
 
     def fact(self) -> DataFrame:
         self._load()
