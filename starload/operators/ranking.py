@@ -1,4 +1,5 @@
-"""Ranking and running totals that stay parallel when one group is hot.
+"""Ranking, running totals and neighbour values that stay parallel when one
+group is hot.
 
 A plain ``Window.partitionBy(group)`` moves every row of a group into one
 task. These helpers first shrink or split the group, then rank or sum.
@@ -73,3 +74,93 @@ def running_total(
     return joined.withColumn(total_name, total).withColumn(
         count_name, F.col("_in_n") + F.col("_off_n")
     ).drop("_chunk", "_in_sum", "_in_n", "_off_sum", "_off_n")
+
+
+def _null_safe_on(left_cols, right_prefix: str):
+    cond = None
+    for c in left_cols:
+        term = F.col(c).eqNullSafe(F.col(f"{right_prefix}{c}"))
+        cond = term if cond is None else cond & term
+    return cond
+
+
+def previous_in_order(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    values: Sequence[str],
+    chunk: Column,
+    prefix: str = "prev_",
+) -> DataFrame:
+    """Add, per ``group`` in ``order``, the previous row's ``values`` (as
+    ``prefix + value``) and ``has_previous``.
+
+    ``chunk`` must never decrease along ``order`` within a group. Rows are
+    windowed per (group, chunk); the first row of a chunk takes the last
+    values of the group's previous chunk from a small table of per-chunk
+    summaries, so a hot group is spread over one task per chunk.
+    """
+    chunked = df.withColumn("_chunk", chunk)
+    inner = Window.partitionBy(*group, "_chunk").orderBy(*order)
+    local = chunked.withColumn("_rn", F.row_number().over(inner))
+    for v in values:
+        local = local.withColumn(f"_in_{v}", F.lag(v).over(inner))
+    last = F.max(F.struct(*[F.col(o) for o in order], *[F.col(v).alias(f"_v_{v}") for v in values]))
+    summary = chunked.groupBy(*group, "_chunk").agg(last.alias("_last"))
+    between = Window.partitionBy(*group).orderBy("_chunk")
+    summary = summary.select(
+        *[F.col(g).alias(f"_s_{g}") for g in group],
+        F.col("_chunk").alias("_s__chunk"),
+        F.lag(F.lit(1)).over(between).isNotNull().alias("_has_prev_chunk"),
+        *[F.lag(F.col("_last")[f"_v_{v}"]).over(between).alias(f"_pc_{v}") for v in values],
+    )
+    joined = local.join(summary, _null_safe_on([*group, "_chunk"], "_s_"))
+    first = F.col("_rn") == 1
+    out = joined
+    for v in values:
+        out = out.withColumn(f"{prefix}{v}", F.when(first, F.col(f"_pc_{v}")).otherwise(F.col(f"_in_{v}")))
+    out = out.withColumn("has_previous", ~first | F.col("_has_prev_chunk"))
+    drop = ["_chunk", "_rn", "_has_prev_chunk", *[f"_s_{g}" for g in group], "_s__chunk"]
+    drop += [f"_in_{v}" for v in values] + [f"_pc_{v}" for v in values]
+    return out.drop(*drop)
+
+
+def running_max_and_next(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    chunk: Column,
+    running_name: str,
+    next_name: str,
+) -> DataFrame:
+    """Per ``group`` in ``order``: the running maximum of ``value`` and the
+    next row's running maximum (null for the last row).
+
+    Split like :func:`previous_in_order`: running maxima inside each
+    (group, chunk), offset by the maximum of all earlier chunks; the next
+    value of a chunk's last row is the following chunk's first running
+    maximum.
+    """
+    chunked = df.withColumn("_chunk", chunk)
+    inner = Window.partitionBy(*group, "_chunk").orderBy(*order)
+    local = chunked.withColumn("_lmax", F.max(value).over(inner.rowsBetween(Window.unboundedPreceding, 0)))
+    local = local.withColumn("_lnext", F.lead("_lmax").over(inner)).withColumn(
+        "_is_last", F.lead(F.lit(1)).over(inner).isNull()
+    )
+    first_value = F.min(F.struct(*[F.col(o) for o in order], F.col(value).alias("_fv")))["_fv"]
+    summary = chunked.groupBy(*group, "_chunk").agg(F.max(value).alias("_cmax"), first_value.alias("_first"))
+    between = Window.partitionBy(*group).orderBy("_chunk")
+    summary = summary.withColumn("_prev", F.max("_cmax").over(between.rowsBetween(Window.unboundedPreceding, -1)))
+    summary = summary.withColumn("_first_run", F.greatest("_first", "_prev"))
+    summary = summary.select(
+        *[F.col(g).alias(f"_s_{g}") for g in group],
+        F.col("_chunk").alias("_s__chunk"),
+        "_prev",
+        F.lead("_first_run").over(between).alias("_next_first"),
+    )
+    joined = local.join(summary, _null_safe_on([*group, "_chunk"], "_s_"))
+    running = F.greatest(F.col("_lmax"), F.col("_prev"))
+    following = F.when(~F.col("_is_last"), F.greatest(F.col("_lnext"), F.col("_prev"))).otherwise(F.col("_next_first"))
+    out = joined.withColumn(running_name, running).withColumn(next_name, following)
+    return out.drop("_chunk", "_lmax", "_lnext", "_is_last", "_prev", "_next_first", *[f"_s_{g}" for g in group], "_s__chunk")

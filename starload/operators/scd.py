@@ -20,11 +20,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.constants import OP_AFTER, OP_INSERT, OPEN_END
 from starload.operators.keys import max_key, with_surrogate_key
+from starload.operators.ranking import running_max_and_next
 from starload.schema import EntitySpec, conform
 from starload.functions.dates import ts_ntz
 
@@ -65,11 +66,18 @@ def _versions(staged: DataFrame) -> DataFrame:
 def _chain(rows: DataFrame, spec: EntitySpec, open_end) -> DataFrame:
     """Set start_date to the running maximum of ``_ts`` and end_date to the next
     version's start_date, per key in (``_seq``, start_lsn, command_id,
-    operation) order."""
-    w = Window.partitionBy(spec.key).orderBy("_seq", *CHAIN_ORDER)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    chained = rows.withColumn("start_date", F.max("_ts").over(running))
-    return chained.withColumn("end_date", F.coalesce(F.lead("start_date").over(w), ts_ntz(open_end)))
+    operation) order.
+
+    Keys are split into chunks of their LSN's leading four bytes (a prefix
+    of log order), so a key with a large share of all versions is chained by
+    many tasks; the chunking never changes the result.
+    """
+    prefix = F.coalesce(F.substring(F.col("start_lsn"), 1, 4), F.lit(bytearray()))
+    chunk = F.struct(F.col("_seq").alias("s"), prefix.alias("p"))
+    chained = running_max_and_next(
+        rows, [spec.key], ["_seq", *CHAIN_ORDER], "_ts", chunk, "start_date", "_next_start"
+    )
+    return chained.withColumn("end_date", F.coalesce(F.col("_next_start"), ts_ntz(open_end))).drop("_next_start")
 
 
 def number_versions(versions: DataFrame, spec: EntitySpec, offset: int, batch: Column | None = None) -> DataFrame:

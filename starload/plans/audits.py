@@ -4,13 +4,13 @@ text variants and late order lines."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.constants import OP_AFTER, OP_BEFORE, OP_INSERT
 from starload.functions.text import nfc_trim_lower
 from starload.operators.quality import count_if
-from starload.operators.ranking import top_k_per_group
+from starload.operators.ranking import previous_in_order, top_k_per_group
 from starload.plans.common import union_all
 from starload.plans.sales import CUSTOMER, ENTITIES, ORDER, ORDER_ITEM, PRODUCT, SUPPLIER, read_feeds
 
@@ -88,8 +88,8 @@ def stamp_regressions(spark: SparkSession, folder: str) -> DataFrame:
 
     def one(s, df):
         rows = df.where(F.col("operation").isin(OP_INSERT, OP_AFTER) & F.col("last_modified").isNotNull())
-        w = Window.partitionBy("id").orderBy("start_lsn", "seqval", "operation")
-        x = rows.withColumn("previous_last_modified", F.lag("last_modified").over(w))
+        chunk = F.substring(F.col("start_lsn"), 1, 4)
+        x = previous_in_order(rows, ["id"], ["start_lsn", "seqval", "operation"], ["last_modified"], chunk, "previous_")
         return x.where(F.col("last_modified") < F.col("previous_last_modified")).select(
             F.lit(s.table).alias("table_name"), "id", "start_lsn", "command_id", "last_modified", "previous_last_modified"
         )

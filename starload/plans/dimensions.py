@@ -6,10 +6,11 @@ from __future__ import annotations
 import datetime
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.operators import quality, scd
+from starload.operators.ranking import previous_in_order, running_total
 from starload.plans.common import union_all
 from starload.plans.sales import CUSTOMER, DIMENSIONS, PRODUCT, Star
 
@@ -52,11 +53,10 @@ def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
     """Price periods: per product, runs of consecutive non-empty versions with
     the same list price (null equal to null) merged into one interval."""
     dim = Star.from_folder(spark, folder).dimension("product").where(F.col("start_date") != F.col("end_date"))
-    w = Window.partitionBy(PRODUCT.key).orderBy("start_date", "dimkey")
-    prev = F.lag("unit_price").over(w)
-    first = F.row_number().over(w) == 1
-    marked = dim.withColumn("_new", (first | ~prev.eqNullSafe(F.col("unit_price"))).cast("int"))
-    runs = marked.withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    day = F.to_date("start_date")
+    x = previous_in_order(dim, [PRODUCT.key], ["start_date", "dimkey"], ["unit_price"], day, "_prev_")
+    x = x.withColumn("_new", (~F.col("has_previous") | ~F.col("_prev_unit_price").eqNullSafe(F.col("unit_price"))).cast("int"))
+    runs = running_total(x, [PRODUCT.key], ["start_date", "dimkey"], "_new", day, "_run", "_n")
     return runs.groupBy(PRODUCT.key, "_run").agg(
         F.first("unit_price", ignorenulls=False).alias("unit_price"),
         F.min("start_date").alias("valid_from"),
@@ -69,12 +69,11 @@ def customer_country_moves(spark: SparkSession, folder: str) -> DataFrame:
     """Each change of a customer's country between consecutive versions, in
     (start_date, dimkey) order; values compare exactly, null counts as a value."""
     dim = Star.from_folder(spark, folder).dimension("customer")
-    w = Window.partitionBy(CUSTOMER.key).orderBy("start_date", "dimkey")
-    x = dim.withColumn("_prev", F.lag("country").over(w)).withColumn("_n", F.row_number().over(w))
-    return x.where((F.col("_n") > 1) & ~F.col("_prev").eqNullSafe(F.col("country"))).select(
+    x = previous_in_order(dim, [CUSTOMER.key], ["start_date", "dimkey"], ["country"], F.to_date("start_date"), "_prev_")
+    return x.where(F.col("has_previous") & ~F.col("_prev_country").eqNullSafe(F.col("country"))).select(
         CUSTOMER.key,
         "dimkey",
-        F.col("_prev").alias("from_country"),
+        F.col("_prev_country").alias("from_country"),
         F.col("country").alias("to_country"),
         F.col("start_date").alias("moved_at"),
     )
