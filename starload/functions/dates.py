@@ -59,3 +59,9 @@ def ts_ntz(value) -> Column:
         return value.cast("timestamp_ntz")
     text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
     return F.lit(text).cast("timestamp_ntz")
+
+
+def day_or_first(ts: Column | str) -> Column:
+    """The day of a stamp, never null: a null stamp (which sorts first) maps to
+    the first day, 0001-01-01. Used to cut ordered groups into day chunks."""
+    return F.coalesce(F.to_date(_c(ts)), F.lit("0001-01-01").cast("date"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starload.constants import OP_AFTER, OP_DELETE, OP_INSERT, OPEN_END
 from starload.functions.lsn import lsn_hex
-from starload.functions.dates import ts_ntz
+from starload.functions.dates import day_or_first, ts_ntz
 from starload.operators.ranking import previous_in_order
 
 
@@ -69,7 +69,7 @@ def scd2_integrity(dim: DataFrame, key: str, name: str, open_end=OPEN_END) -> Da
     )
     per_key = dim.groupBy(key).agg(count_if(is_open).alias("_open"))
     bad_open = per_key.agg(count_if(F.col("_open") != 1).alias("bad_open_keys"))
-    ordered = previous_in_order(dim, [key], ["start_date", "dimkey"], ["end_date"], F.to_date("start_date"), "_prev_")
+    ordered = previous_in_order(dim, [key], ["start_date", "dimkey"], ["end_date"], day_or_first(F.col("start_date")), "_prev_")
     gaps = ordered.agg(
         count_if(F.col("has_previous") & ~F.col("_prev_end_date").eqNullSafe(F.col("start_date"))).alias("gaps_or_overlaps")
     )

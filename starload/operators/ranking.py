@@ -23,7 +23,7 @@ def top_k_per_group(
     row, so a hot group is ranked by ``salt`` tasks; the final ranking sees at
     most ``k * salt`` rows per group.
     """
-    salted = df.withColumn("_salt", F.abs(F.xxhash64(*df.columns)) % salt)
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.lit(salt)))
     pre = Window.partitionBy(*group, "_salt").orderBy(*order)
     survivors = salted.withColumn("_pre", F.row_number().over(pre)).where(F.col("_pre") <= k)
     final = Window.partitionBy(*group).orderBy(*order)
@@ -42,46 +42,53 @@ def running_total(
 ) -> DataFrame:
     """Cumulative sum of ``value`` and row count per ``group`` in ``order``.
 
-    ``chunk`` must be a coarse function of the ordering that never decreases
-    along it (for example the day of a leading timestamp). Each group is
-    split into chunks: one window per (group, chunk) gives the running sum
-    inside the chunk, a second, small window over per-chunk totals gives each
-    chunk's offset. A hot group is then spread over as many tasks as it has
-    chunks.
+    ``chunk`` must be a non-null, coarse function of the ordering that never
+    decreases along it (for example the day of a leading timestamp). Each
+    group is split into chunks: one window per (group, chunk) gives the
+    running sum inside the chunk, a second, small window over per-chunk
+    totals gives each chunk's offset. A hot group is then spread over as many
+    tasks as it has chunks. The sum is null until the first non-null value.
     """
-    chunked = df.withColumn("_chunk", chunk)
-    totals = chunked.groupBy(*group, "_chunk").agg(
-        F.sum(value).alias("_chunk_sum"), F.count(F.lit(1)).alias("_chunk_n")
-    )
-    before = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunked, keys = _with_safe_keys(df.withColumn("_chunk", chunk), group)
+    parts = [*keys, "_chunk"]
+    totals = chunked.groupBy(*parts).agg(F.sum(value).alias("_chunk_sum"), F.count(F.lit(1)).alias("_chunk_n"))
+    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *[F.col(g).alias(f"_o_{g}") for g in group],
-        F.col("_chunk").alias("_o_chunk"),
+        *parts,
         F.sum("_chunk_sum").over(before).alias("_off_sum"),
         F.coalesce(F.sum("_chunk_n").over(before), F.lit(0)).alias("_off_n"),
     )
-    inside = Window.partitionBy(*group, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = chunked.withColumn("_in_sum", F.sum(value).over(inside)).withColumn(
-        "_in_n", F.count(F.lit(1)).over(inside)
-    )
-    # Null-safe, so rows with a null group or chunk are kept.
-    cond = F.col("_chunk").eqNullSafe(F.col("_o_chunk"))
-    for g in group:
-        cond = cond & F.col(g).eqNullSafe(F.col(f"_o_{g}"))
-    joined = local.join(offsets, cond).drop(*[f"_o_{g}" for g in group], "_o_chunk")
+    inside = Window.partitionBy(*parts).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = chunked.withColumn("_in_sum", F.sum(value).over(inside)).withColumn("_in_n", F.count(F.lit(1)).over(inside))
+    joined = local.join(offsets, parts)
     both_null = F.col("_in_sum").isNull() & F.col("_off_sum").isNull()
     total = F.when(~both_null, F.coalesce(F.col("_in_sum"), F.lit(0)) + F.coalesce(F.col("_off_sum"), F.lit(0)))
-    return joined.withColumn(total_name, total).withColumn(
-        count_name, F.col("_in_n") + F.col("_off_n")
-    ).drop("_chunk", "_in_sum", "_in_n", "_off_sum", "_off_n")
+    return joined.withColumn(total_name, total).withColumn(count_name, F.col("_in_n") + F.col("_off_n")).drop(
+        *parts, "_in_sum", "_in_n", "_off_sum", "_off_n"
+    )
+
 
+_DEFAULTS = {
+    "string": "",
+    "boolean": False,
+}
 
-def _null_safe_on(left_cols, right_prefix: str):
-    cond = None
-    for c in left_cols:
-        term = F.col(c).eqNullSafe(F.col(f"{right_prefix}{c}"))
-        cond = term if cond is None else cond & term
-    return cond
+
+def _with_safe_keys(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Add a non-null stand-in for each key column: its null flag and its
+    value with nulls replaced by a default of the same type. Windows, groups
+    and equi-joins on the stand-ins share one hash partitioning and still
+    keep rows whose key is null apart from the others."""
+    types = dict(df.dtypes)
+    names = []
+    for i, c in enumerate(cols):
+        t = types[c]
+        default = F.lit(_DEFAULTS.get(t, 0)).cast(t) if t not in ("binary",) else F.lit(bytearray())
+        if t.startswith("struct") or t.startswith("array") or t.startswith("map"):
+            raise TypeError(f"key column {c} must be a plain value, not {t}")
+        df = df.withColumn(f"_kn{i}", F.col(c).isNull()).withColumn(f"_kv{i}", F.coalesce(F.col(c), default))
+        names += [f"_kn{i}", f"_kv{i}"]
+    return df, names
 
 
 def previous_in_order(
@@ -95,33 +102,32 @@ def previous_in_order(
     """Add, per ``group`` in ``order``, the previous row's ``values`` (as
     ``prefix + value``) and ``has_previous``.
 
-    ``chunk`` must never decrease along ``order`` within a group. Rows are
-    windowed per (group, chunk); the first row of a chunk takes the last
-    values of the group's previous chunk from a small table of per-chunk
-    summaries, so a hot group is spread over one task per chunk.
+    ``chunk`` must be non-null and never decrease along ``order`` within a
+    group. Rows are windowed per (group, chunk); the first row of a chunk
+    takes the last values of the group's previous chunk from a small table of
+    per-chunk summaries, so a hot group is spread over one task per chunk.
     """
-    chunked = df.withColumn("_chunk", chunk)
-    inner = Window.partitionBy(*group, "_chunk").orderBy(*order)
+    chunked, keys = _with_safe_keys(df.withColumn("_chunk", chunk), group)
+    parts = [*keys, "_chunk"]
+    inner = Window.partitionBy(*parts).orderBy(*order)
     local = chunked.withColumn("_rn", F.row_number().over(inner))
     for v in values:
         local = local.withColumn(f"_in_{v}", F.lag(v).over(inner))
     last = F.max(F.struct(*[F.col(o) for o in order], *[F.col(v).alias(f"_v_{v}") for v in values]))
-    summary = chunked.groupBy(*group, "_chunk").agg(last.alias("_last"))
-    between = Window.partitionBy(*group).orderBy("_chunk")
+    summary = chunked.groupBy(*parts).agg(last.alias("_last"))
+    between = Window.partitionBy(*keys).orderBy("_chunk")
     summary = summary.select(
-        *[F.col(g).alias(f"_s_{g}") for g in group],
-        F.col("_chunk").alias("_s__chunk"),
+        *parts,
         F.lag(F.lit(1)).over(between).isNotNull().alias("_has_prev_chunk"),
         *[F.lag(F.col("_last")[f"_v_{v}"]).over(between).alias(f"_pc_{v}") for v in values],
     )
-    joined = local.join(summary, _null_safe_on([*group, "_chunk"], "_s_"))
+    joined = local.join(summary, parts)
     first = F.col("_rn") == 1
     out = joined
     for v in values:
         out = out.withColumn(f"{prefix}{v}", F.when(first, F.col(f"_pc_{v}")).otherwise(F.col(f"_in_{v}")))
     out = out.withColumn("has_previous", ~first | F.col("_has_prev_chunk"))
-    drop = ["_chunk", "_rn", "_has_prev_chunk", *[f"_s_{g}" for g in group], "_s__chunk"]
-    drop += [f"_in_{v}" for v in values] + [f"_pc_{v}" for v in values]
+    drop = [*parts, "_rn", "_has_prev_chunk", *[f"_in_{v}" for v in values], *[f"_pc_{v}" for v in values]]
     return out.drop(*drop)
 
 
@@ -142,25 +148,21 @@ def running_max_and_next(
     value of a chunk's last row is the following chunk's first running
     maximum.
     """
-    chunked = df.withColumn("_chunk", chunk)
-    inner = Window.partitionBy(*group, "_chunk").orderBy(*order)
+    chunked, keys = _with_safe_keys(df.withColumn("_chunk", chunk), group)
+    parts = [*keys, "_chunk"]
+    inner = Window.partitionBy(*parts).orderBy(*order)
     local = chunked.withColumn("_lmax", F.max(value).over(inner.rowsBetween(Window.unboundedPreceding, 0)))
     local = local.withColumn("_lnext", F.lead("_lmax").over(inner)).withColumn(
         "_is_last", F.lead(F.lit(1)).over(inner).isNull()
     )
     first_value = F.min(F.struct(*[F.col(o) for o in order], F.col(value).alias("_fv")))["_fv"]
-    summary = chunked.groupBy(*group, "_chunk").agg(F.max(value).alias("_cmax"), first_value.alias("_first"))
-    between = Window.partitionBy(*group).orderBy("_chunk")
+    summary = chunked.groupBy(*parts).agg(F.max(value).alias("_cmax"), first_value.alias("_first"))
+    between = Window.partitionBy(*keys).orderBy("_chunk")
     summary = summary.withColumn("_prev", F.max("_cmax").over(between.rowsBetween(Window.unboundedPreceding, -1)))
     summary = summary.withColumn("_first_run", F.greatest("_first", "_prev"))
-    summary = summary.select(
-        *[F.col(g).alias(f"_s_{g}") for g in group],
-        F.col("_chunk").alias("_s__chunk"),
-        "_prev",
-        F.lead("_first_run").over(between).alias("_next_first"),
-    )
-    joined = local.join(summary, _null_safe_on([*group, "_chunk"], "_s_"))
+    summary = summary.select(*parts, "_prev", F.lead("_first_run").over(between).alias("_next_first"))
+    joined = local.join(summary, parts)
     running = F.greatest(F.col("_lmax"), F.col("_prev"))
     following = F.when(~F.col("_is_last"), F.greatest(F.col("_lnext"), F.col("_prev"))).otherwise(F.col("_next_first"))
     out = joined.withColumn(running_name, running).withColumn(next_name, following)
-    return out.drop("_chunk", "_lmax", "_lnext", "_is_last", "_prev", "_next_first", *[f"_s_{g}" for g in group], "_s__chunk")
+    return out.drop(*parts, "_lmax", "_lnext", "_is_last", "_prev", "_next_first")

@@ -88,7 +88,7 @@ def stamp_regressions(spark: SparkSession, folder: str) -> DataFrame:
 
     def one(s, df):
         rows = df.where(F.col("operation").isin(OP_INSERT, OP_AFTER) & F.col("last_modified").isNotNull())
-        chunk = F.substring(F.col("start_lsn"), 1, 4)
+        chunk = F.coalesce(F.substring(F.col("start_lsn"), 1, 4), F.lit(bytearray()))
         x = previous_in_order(rows, ["id"], ["start_lsn", "seqval", "operation"], ["last_modified"], chunk, "previous_")
         return x.where(F.col("last_modified") < F.col("previous_last_modified")).select(
             F.lit(s.table).alias("table_name"), "id", "start_lsn", "command_id", "last_modified", "previous_last_modified"

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.operators import quality, scd
+from starload.functions.dates import day_or_first
 from starload.operators.ranking import previous_in_order, running_total
 from starload.plans.common import union_all
 from starload.plans.sales import CUSTOMER, DIMENSIONS, PRODUCT, Star
@@ -53,7 +54,7 @@ def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
     """Price periods: per product, runs of consecutive non-empty versions with
     the same list price (null equal to null) merged into one interval."""
     dim = Star.from_folder(spark, folder).dimension("product").where(F.col("start_date") != F.col("end_date"))
-    day = F.to_date("start_date")
+    day = day_or_first(F.col("start_date"))
     x = previous_in_order(dim, [PRODUCT.key], ["start_date", "dimkey"], ["unit_price"], day, "_prev_")
     x = x.withColumn("_new", (~F.col("has_previous") | ~F.col("_prev_unit_price").eqNullSafe(F.col("unit_price"))).cast("int"))
     runs = running_total(x, [PRODUCT.key], ["start_date", "dimkey"], "_new", day, "_run", "_n")
@@ -69,7 +70,7 @@ def customer_country_moves(spark: SparkSession, folder: str) -> DataFrame:
     """Each change of a customer's country between consecutive versions, in
     (start_date, dimkey) order; values compare exactly, null counts as a value."""
     dim = Star.from_folder(spark, folder).dimension("customer")
-    x = previous_in_order(dim, [CUSTOMER.key], ["start_date", "dimkey"], ["country"], F.to_date("start_date"), "_prev_")
+    x = previous_in_order(dim, [CUSTOMER.key], ["start_date", "dimkey"], ["country"], day_or_first(F.col("start_date")), "_prev_")
     return x.where(F.col("has_previous") & ~F.col("_prev_country").eqNullSafe(F.col("country"))).select(
         CUSTOMER.key,
         "dimkey",

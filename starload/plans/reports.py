@@ -15,7 +15,7 @@ from starload.functions.money import SUM_TYPE, line_amount, money_sum
 from starload.operators.quality import count_if
 from starload.operators.ranking import running_total, top_k_per_group
 from starload.plans.sales import ORDER, Star, order_lines, read_changes
-from starload.functions.dates import ts_ntz
+from starload.functions.dates import day_or_first, ts_ntz
 
 
 def _with_day(fact: DataFrame, calendar: DataFrame, columns=("year", "month", "quarter", "isweekend", "date")) -> DataFrame:
@@ -129,7 +129,7 @@ def customer_running_revenue(spark: SparkSession, folder: str) -> DataFrame:
         ["customer_id"],
         ["order_ts", "order_id"],
         "order_amount",
-        F.to_date("order_ts"),
+        day_or_first(F.col("order_ts")),
         "running_amount",
         "order_count",
     )

@@ -60,3 +60,9 @@ def test_staging_aggregates_partially_before_the_shuffle(spark, sf0001):
     staged = cdc.compact_changes(read_changes(spark, sf0001, CUSTOMER), CUSTOMER)
     plan = plan_of(staged)
     assert "partial_max" in plan
+
+
+def test_half_open_lookups_preserve_row_count(spark, sf0001):
+    star = Star.from_folder(spark, sf0001)
+    lines = order_lines(star.staged_batch("order", 1), star.staged_batch("order_item", 1))
+    assert resolved_lines(spark, sf0001).count() == lines.count()
