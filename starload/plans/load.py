@@ -42,7 +42,6 @@ from starload.plans.sales import (
     resolve_keys,
     stage,
 )
-from starload.schema import conform
 from starload.sources import tables
 from starload.sources.storage import scratch_folder
 from starload.functions.dates import ts_ntz
@@ -174,7 +173,3 @@ def incremental_load(spark: SparkSession, folder: str, cuts: Sequence = (), root
     root = root or scratch_folder(spark, "load")
     feeds = read_feeds(spark, folder)
     return report(spark, load_all(spark, feeds, root, cuts))
-
-
-def conformed_fact(df: DataFrame) -> DataFrame:
-    return conform(df, FACT_SCHEMA)

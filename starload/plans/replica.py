@@ -10,6 +10,7 @@ from starload.constants import OP_DELETE
 from starload.operators import cdc
 from starload.plans.sales import CUSTOMER, ORDER, ORDER_ITEM, PRODUCT, SUPPLIER, EntitySpec, read_changes
 from starload.schema import conform
+from starload.sources import tables
 
 
 def replica_rows(changes: DataFrame, spec: EntitySpec) -> DataFrame:
@@ -47,6 +48,25 @@ def merge_replica(stored: DataFrame, changes: DataFrame, spec: EntitySpec) -> Da
     return conform(kept, spec.replica_schema()).unionByName(upserts)
 
 
+def load_replica_batch(
+    spark: SparkSession, changes: DataFrame, spec: EntitySpec, root: str, batch_id: int, cuts=()
+) -> DataFrame:
+    """Merge batch ``batch_id`` (cut(b-1) < start_lsn <= cut(b)) of a change
+    table into the stored replica under ``root`` and return the new state.
+
+    Reads snapshot b-1 (batch 1 starts from an empty table), writes snapshot
+    b to its own folder, so rerunning a batch rewrites the same snapshot.
+    """
+    from starload.plans.load import batch_range
+
+    lo, hi = batch_range(cuts, batch_id)
+    table = f"replica_{spec.name}"
+    previous = tables.read_snapshot(spark, root, table, batch_id - 1, spec.replica_schema())
+    merged = merge_replica(previous, changes.where(cdc.lsn_range(lo, hi)), spec)
+    tables.write_snapshot(merged, root, table, batch_id, sort_by=[spec.key])
+    return tables.read_snapshot(spark, root, table, batch_id, spec.replica_schema())
+
+
 def replica_customer(spark: SparkSession, folder: str) -> DataFrame:
     return replica(read_changes(spark, folder, CUSTOMER), CUSTOMER)
 

@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.functions.lsn import lsn_hex
 from starload.operators import cdc, quality
 from starload.operators.keys import with_surrogate_key
 from starload.plans.common import union_all
@@ -130,13 +129,3 @@ def staged_preview(spark: SparkSession, folder: str) -> DataFrame:
     """The first two staged rows of each entity in log order."""
     feeds = read_feeds(spark, folder)
     return union_all(quality.preview(stage(feeds[s.name], s), s.key, s.name) for s in ENTITIES)
-
-
-def sort_by_lsn(staged: DataFrame, key: str) -> DataFrame:
-    """A staged batch in log order, with its position, as written to storage."""
-    w_order = [F.col("start_lsn"), F.col("command_id"), F.col("operation"), F.col(key)]
-    return with_surrogate_key(staged, "position", w_order)
-
-
-def lsn_text(staged: DataFrame) -> DataFrame:
-    return staged.withColumn("lsn_hex", lsn_hex("start_lsn"))

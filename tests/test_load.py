@@ -95,3 +95,17 @@ def test_late_line_is_counted_not_loaded(spark):
     first, second = load.load_all(spark, f, root, cuts=(lsn(5),))
     assert (first.fact_rows, first.ok) == (1, False)
     assert (second.fact_rows, second.late_lines, second.ok) == (0, 1, True)
+
+
+def test_replica_merged_batch_by_batch_equals_whole(spark, sf0001):
+    from starload.plans import replica
+    from starload.plans.sales import ORDER
+
+    root = tempfile.mkdtemp(prefix="starload-replica-")
+    changes = read_changes(spark, sf0001, ORDER)
+    cuts = (median_lsn(changes),)
+    replica.load_replica_batch(spark, changes, ORDER, root, 1, cuts)
+    second = sorted(replica.load_replica_batch(spark, changes, ORDER, root, 2, cuts).collect())
+    assert second == sorted(replica.replica(changes, ORDER).collect())
+    again = replica.load_replica_batch(spark, changes, ORDER, root, 2, cuts)
+    assert sorted(again.collect()) == second
