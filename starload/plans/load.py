@@ -92,9 +92,39 @@ def calendar_path(root: str) -> str:
     return f"{root.rstrip('/')}/dim_date"
 
 
+MANIFEST_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_id", T.IntegerType(), False),
+        T.StructField("table", T.StringType(), False),
+        T.StructField("max_key", T.LongType(), False),
+    ]
+)
+
+
+def manifest_path(root: str, batch_id: int) -> str:
+    return f"{root.rstrip('/')}/manifest/batch={batch_id}"
+
+
+def read_offsets(spark: SparkSession, root: str, batch_id: int) -> dict[str, int] | None:
+    """Largest keys after batch ``batch_id`` as recorded by that batch (one
+    small row per table), or None when the batch left no record."""
+    if batch_id <= 0:
+        return {}
+    path = manifest_path(root, batch_id)
+    if not tables.exists(spark, f"{path}/_SUCCESS"):
+        return None
+    return {r["table"]: r["max_key"] for r in spark.read.schema(MANIFEST_SCHEMA).parquet(path).collect()}
+
+
 def load_batch(spark: SparkSession, feeds: dict[str, DataFrame], root: str, batch_id: int, cuts: Sequence = ()) -> BatchResult:
-    """Load one batch of the change feeds into the star schema under ``root``."""
+    """Load one batch of the change feeds into the star schema under ``root``.
+
+    Key offsets come from the previous batch's manifest (a few rows), so a
+    batch never scans earlier fact partitions or whole snapshots for their
+    largest key; without a manifest it falls back to that scan.
+    """
     lo, hi = batch_range(cuts, batch_id)
+    offsets = read_offsets(spark, root, batch_id - 1)
     staged: dict[str, DataFrame] = {}
     staged_rows = 0
     for spec in ENTITIES:
@@ -106,25 +136,34 @@ def load_batch(spark: SparkSession, feeds: dict[str, DataFrame], root: str, batc
         staged_rows += staged[spec.name].count()
 
     dims: dict[str, DataFrame] = {}
+    dim_max: dict[str, int] = {}
     dim_rows = open_rows = 0
     for spec in DIMENSIONS:
         table = f"dim_{spec.name}"
         previous = tables.read_snapshot(spark, root, table, batch_id - 1, spec.dimension_schema())
-        offset = 0 if batch_id == 1 else max_key(previous, "dimkey")
+        offset = offsets[table] if offsets and table in offsets else (0 if batch_id == 1 else max_key(previous, "dimkey"))
         merged = scd2_merge(previous, staged[spec.name], spec, offset=offset)
         tables.write_snapshot(merged, root, table, batch_id, sort_by=["dimkey"])
         dims[spec.name] = tables.read_snapshot(spark, root, table, batch_id, spec.dimension_schema())
         counts = dims[spec.name].agg(
-            F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("end_date") == ts_ntz(OPEN_END), 1)).alias("o")
+            F.count(F.lit(1)).alias("n"),
+            F.count(F.when(F.col("end_date") == ts_ntz(OPEN_END), 1)).alias("o"),
+            F.coalesce(F.max("dimkey"), F.lit(0)).alias("m"),
         ).first()
         dim_rows += counts["n"]
         open_rows += counts["o"]
+        dim_max[spec.name] = counts["m"]
 
     tables.write_once(date_dimension(spark), calendar_path(root), partition_col="year")
     calendar = spark.read.parquet(calendar_path(root))
 
-    fact_table = tables.table_or_empty(spark, fact_path(root), FACT_SCHEMA)
-    offset = max_key(fact_table.where(F.col("batch_id") < batch_id), "factkey")
+    if offsets is not None and "fact_order_item" in offsets:
+        offset = offsets["fact_order_item"]
+    elif batch_id == 1:
+        offset = 0
+    else:
+        fact_table = tables.table_or_empty(spark, fact_path(root), FACT_SCHEMA)
+        offset = max_key(fact_table.where(F.col("batch_id") < batch_id), "factkey")
     lines = order_lines(staged["order"], staged["order_item"])
     resolved = resolve_keys(lines, dims["customer"], dims["product"], dims["supplier"], calendar)
     fact_b = number_fact(fact_rows(resolved, batch_id), offset)
@@ -142,6 +181,11 @@ def load_batch(spark: SparkSession, feeds: dict[str, DataFrame], root: str, batc
         .count()
     )
 
+    new_max = {f"dim_{s.name}": dim_max[s.name] for s in DIMENSIONS}
+    new_max["fact_order_item"] = offset + totals["n"]
+    rows = [(batch_id, t, int(k)) for t, k in new_max.items()]
+    tables.write_table(spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1), manifest_path(root, batch_id))
+
     for spec in ENTITIES:
         tables.write_table(cdc.consumed_lsn_text(staged[spec.name]), staging_path(root, spec.name, batch_id, "ack"))
 

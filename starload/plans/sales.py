@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -217,8 +216,9 @@ class Star:
 
     ``cuts`` are ascending LSNs splitting the staged rows into consecutive
     batches (k cuts give k+1 batches); by default everything is one batch.
-    Dimensions after each batch are checkpointed, so later steps read them
-    without recomputing the merge.
+    Nothing is cached: numbered versions and fact rows are backed by
+    checkpoints, so later steps re-read them instead of recomputing joins,
+    and a session running many queries keeps no cache entries behind.
     """
 
     spark: SparkSession
@@ -241,8 +241,7 @@ class Star:
         """Staged rows of an entity over all batches, with ``batch_id``."""
         if entity not in self._staged:
             spec = SPECS[entity]
-            staged = stage(self.feeds[entity], spec).withColumn("batch_id", batch_of(self.cuts))
-            self._staged[entity] = staged.persist(StorageLevel.MEMORY_AND_DISK)
+            self._staged[entity] = stage(self.feeds[entity], spec).withColumn("batch_id", batch_of(self.cuts))
         return self._staged[entity]
 
     def staged_batch(self, entity: str, b: int) -> DataFrame:
@@ -262,7 +261,6 @@ class Star:
             history = []
             for b in range(1, self.n_batches + 1):
                 dim = scd2_merge(dim, self.staged_batch(entity, b), spec, offset=0 if b == 1 else None)
-                dim = dim.persist(StorageLevel.MEMORY_AND_DISK)
                 history.append(dim)
             self._state[key] = history
         return self._state[key]

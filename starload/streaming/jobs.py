@@ -25,7 +25,7 @@ from starload.constants import OP_AFTER, OP_DELETE, OP_INSERT, OPEN_END
 from starload.operators import cdc
 from starload.operators.calendar import date_dimension
 from starload.operators.keys import with_surrogate_key
-from starload.operators.scd import _chain
+from starload.operators.scd import _chain, build_dimension
 from starload.plans.replica import replica_rows
 from starload.plans.sales import (
     CUSTOMER,
@@ -250,17 +250,16 @@ def stream_dim_customer(spark: SparkSession, folder: str, root: str | None = Non
 def stream_fact_order_item(spark: SparkSession, folder: str, root: str | None = None, max_files: int | None = None) -> DataFrame:
     """Build the order line fact from the five change streams.
 
-    Orders and lines are landed as they arrive; the fact pairs every landed
+    All five streams are landed as they arrive. The fact pairs every landed
     order insert with every landed line insert of its order, so a line that
-    arrives before or long after its order still joins it, and keys resolve
-    against the dimensions of everything landed.
+    arrives before or long after its order still joins it. Keys resolve
+    against dimensions built from everything landed and numbered in log
+    order, so they do not depend on arrival order.
     """
     root = root or scratch_folder(spark, "stream-fact")
-    for spec in DIMENSIONS:
-        dimension_stream(spark, f"{folder.rstrip('/')}/{spec.table}.parquet", spec, root, max_files)
-    for spec in (ORDER, ORDER_ITEM):
+    for spec in (*DIMENSIONS, ORDER, ORDER_ITEM):
         stage_stream(spark, f"{folder.rstrip('/')}/{spec.table}.parquet", spec, root, max_files)
-    dims = {s.name: dimension_from_log(spark, root, s) for s in DIMENSIONS}
+    dims = {s.name: build_dimension(staged_from_log(spark, root, s), s) for s in DIMENSIONS}
     lines = order_lines(staged_from_log(spark, root, ORDER), staged_from_log(spark, root, ORDER_ITEM))
     resolved = resolve_keys(lines, dims["customer"], dims["product"], dims["supplier"], date_dimension(spark))
     rows = fact_rows(resolved, 1).drop("batch_id")

@@ -75,3 +75,14 @@ def test_hourly_counts_equal_batch(spark, sf0001, split):
     want = rows.groupBy(F.window("last_modified", "1 hour").alias("w"), "operation").agg(F.count(F.lit(1)).alias("n_rows"))
     want = want.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "operation", "n_rows")
     assert same(got, want)
+
+
+def test_stream_fact_equals_batch_but_keys(spark, sf0001):
+    from starload.plans import facts
+
+    root = tempfile.mkdtemp(prefix="stream-fact-")
+    got = jobs.stream_fact_order_item(spark, sf0001, root=root)
+    want = facts.fact_order_item(spark, sf0001).drop("batch_id")
+    assert same(got.drop("factkey"), want.drop("factkey"))
+    keys = [r.factkey for r in got.select("factkey").collect()]
+    assert len(keys) == len(set(keys)) and min(keys) > 0
