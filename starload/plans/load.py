@@ -30,6 +30,7 @@ from starload.operators import cdc
 from starload.operators.calendar import date_dimension
 from starload.operators.keys import max_key
 from starload.operators.scd import scd2_merge
+from starload.plans.common import union_all
 from starload.plans.sales import (
     DIMENSIONS,
     ENTITIES,
@@ -84,6 +85,11 @@ def staging_path(root: str, entity: str, batch_id: int, kind: str = "staging") -
     return f"{root.rstrip('/')}/{kind}/{entity}/batch={batch_id}"
 
 
+def ack_path(root: str, batch_id: int) -> str:
+    """Consumed LSNs of a batch, partitioned by change table."""
+    return f"{root.rstrip('/')}/ack/batch={batch_id}"
+
+
 def fact_path(root: str) -> str:
     return f"{root.rstrip('/')}/fact_order_item"
 
@@ -126,14 +132,13 @@ def load_batch(spark: SparkSession, feeds: dict[str, DataFrame], root: str, batc
     lo, hi = batch_range(cuts, batch_id)
     offsets = read_offsets(spark, root, batch_id - 1)
     staged: dict[str, DataFrame] = {}
-    staged_rows = 0
     for spec in ENTITIES:
         rows = feeds[spec.name].where(cdc.lsn_range(lo, hi))
         tables.write_table(cdc.quarantine(rows), staging_path(root, spec.name, batch_id, "quarantine"))
         path = staging_path(root, spec.name, batch_id)
         tables.write_table(stage(rows, spec).sortWithinPartitions("start_lsn"), path)
         staged[spec.name] = spark.read.schema(spec.staged_schema()).parquet(path)
-        staged_rows += staged[spec.name].count()
+    staged_rows = union_all(staged[s.name].select(F.lit(1).alias("x")) for s in ENTITIES).count()
 
     dims: dict[str, DataFrame] = {}
     dim_max: dict[str, int] = {}
@@ -186,8 +191,10 @@ def load_batch(spark: SparkSession, feeds: dict[str, DataFrame], root: str, batc
     rows = [(batch_id, t, int(k)) for t, k in new_max.items()]
     tables.write_table(spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1), manifest_path(root, batch_id))
 
-    for spec in ENTITIES:
-        tables.write_table(cdc.consumed_lsn_text(staged[spec.name]), staging_path(root, spec.name, batch_id, "ack"))
+    acks = union_all(
+        cdc.consumed_lsn_text(staged[s.name]).withColumn("table_name", F.lit(s.table)) for s in ENTITIES
+    )
+    tables.write_table(acks.repartition("table_name"), ack_path(root, batch_id), partition_col="table_name")
 
     return BatchResult(batch_id, staged_rows, dim_rows, open_rows, totals["n"], late, expected == totals["a"])
 

@@ -88,7 +88,10 @@ def write_once(df: DataFrame, path: str, partition_col: str | None = None, fmt:
     w.save(path)
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_col: str | None = None) -> None:
     """Replace the table at ``path`` with ``df`` (staging batches,
     quarantine, acknowledgement lists)."""
-    df.write.mode("overwrite").format(fmt).save(path)
+    w = df.write.mode("overwrite").format(fmt)
+    if partition_col:
+        w = w.partitionBy(partition_col)
+    w.save(path)

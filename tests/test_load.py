@@ -54,8 +54,9 @@ def test_replaying_a_loaded_batch_changes_nothing(spark, sf0001, loaded):
 
 def test_acknowledgements_written_per_batch(spark, loaded):
     root, _, _ = loaded
-    ack = spark.read.parquet(load.staging_path(root, "order_item", 2, "ack"))
-    assert ack.count() > 0
+    ack = spark.read.parquet(load.ack_path(root, 2))
+    assert ack.where(F.col("table_name") == "cdc_order_item").count() > 0
+    assert ack.select("table_name").distinct().count() == 5
     assert ack.where(~F.col("lsn_hex").rlike("^0x[0-9a-f]{20}$")).count() == 0
 
 
