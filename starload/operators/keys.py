@@ -1,10 +1,11 @@
 """Dense, repeatable surrogate keys.
 
 A global ``row_number`` would move every row into one task. Instead rows are
-range-partitioned on a total order and sorted within partitions; the result is
-checkpointed, because range bounds are sampled and must not change between
-the count and the numbering; each row's key is then the row count of all
-earlier partitions plus its position in its own partition. The table of
+range-partitioned on a total order and sorted within partitions; the result,
+with each row's partition and position, is written as a table under the
+checkpoint folder, because range bounds are sampled and must not change
+between the count and the numbering; each row's key is then the row count of
+all earlier partitions plus its position in its own partition. The table of
 partition offsets has one row per partition, so broadcasting it is bounded by
 the partition count, not by the data.
 """
@@ -17,7 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.sources.storage import require_checkpoint_dir
+from starload.sources.storage import require_checkpoint_dir, scratch_folder
 
 
 def max_key(df: DataFrame, key: str) -> int:
@@ -35,24 +36,27 @@ def with_surrogate_key(
     """Number rows offset + 1, offset + 2, ... in ``order_by`` order.
 
     ``order_by`` should be a total order over the rows; ties are numbered in
-    an unspecified but fixed order. The returned frame is backed by a
-    checkpoint, so reading it again gives the same keys.
+    an unspecified but fixed order. The returned frame is backed by a table
+    written under the checkpoint folder, so reading it again gives the same
+    keys.
     """
     spark = df.sparkSession
     require_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
     part = F.spark_partition_id()
-    # Sampling the range bounds and writing the checkpoint both read the
+    # Sampling the range bounds and writing the positions both read the
     # input; keep it so its upstream joins run once.
     source = df.persist(StorageLevel.MEMORY_AND_DISK)
-    ranged = (
+    path = scratch_folder(spark, "keys")
+    (
         source.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_sk_part", part)
         .withColumn("_sk_pos", F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33))
-    ).checkpoint(eager=True)
+    ).write.parquet(path)
     source.unpersist()
+    ranged = spark.read.parquet(path)
     sizes = ranged.groupBy("_sk_part").agg(F.count(F.lit(1)).alias("_sk_n"))
     earlier = Window.orderBy("_sk_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("_sk_part", F.coalesce(F.sum("_sk_n").over(earlier), F.lit(0)).alias("_sk_start"))
