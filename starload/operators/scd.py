@@ -107,7 +107,12 @@ def build_dimension(staged: DataFrame, spec: EntitySpec, cuts: Sequence = (), op
 
 
 def scd2_merge(
-    dim: DataFrame, staged: DataFrame, spec: EntitySpec, open_end=OPEN_END, offset: int | None = None
+    dim: DataFrame,
+    staged: DataFrame,
+    spec: EntitySpec,
+    open_end=OPEN_END,
+    offset: int | None = None,
+    validate: bool = True,
 ) -> DataFrame:
     """Merge one staged batch into a stored dimension.
 
@@ -118,7 +123,19 @@ def scd2_merge(
     versions are numbered above the stored maximum, inserts first. Existing
     keys never change. ``offset`` is the stored maximum dimkey when the caller
     already knows it (0 for an empty dimension).
+
+    With ``validate`` the batch is first checked for versions a dimension
+    cannot hold (null key or stamp, stamp at or after the open end) and a
+    ``ValueError`` is raised; input from staging never has them, so the
+    sales jobs skip the check.
     """
+    if validate:
+        bad = validate_versions(staged, spec, open_end).limit(1).count()
+        if bad:
+            raise ValueError(
+                f"{spec.name} changes hold versions with a null {spec.key} or last_modified, "
+                f"or a last_modified at or after {open_end}; stage them first"
+            )
     versions = _versions(staged)
     if offset is None:
         offset = max_key(dim, "dimkey")

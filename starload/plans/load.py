@@ -147,7 +147,7 @@ def load_batch(spark: SparkSession, feeds: dict[str, DataFrame], root: str, batc
         table = f"dim_{spec.name}"
         previous = tables.read_snapshot(spark, root, table, batch_id - 1, spec.dimension_schema())
         offset = offsets[table] if offsets and table in offsets else (0 if batch_id == 1 else max_key(previous, "dimkey"))
-        merged = scd2_merge(previous, staged[spec.name], spec, offset=offset)
+        merged = scd2_merge(previous, staged[spec.name], spec, offset=offset, validate=False)
         tables.write_snapshot(merged, root, table, batch_id, sort_by=["dimkey"])
         dims[spec.name] = tables.read_snapshot(spark, root, table, batch_id, spec.dimension_schema())
         counts = dims[spec.name].agg(

@@ -260,7 +260,9 @@ class Star:
             dim = empty(self.spark, spec.dimension_schema())
             history = []
             for b in range(1, self.n_batches + 1):
-                dim = scd2_merge(dim, self.staged_batch(entity, b), spec, offset=0 if b == 1 else None)
+                dim = scd2_merge(
+                    dim, self.staged_batch(entity, b), spec, offset=0 if b == 1 else None, validate=False
+                )
                 history.append(dim)
             self._state[key] = history
         return self._state[key]

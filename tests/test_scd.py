@@ -161,3 +161,10 @@ def test_input_partitioning_does_not_change_keys(spark, sf0001):
     a = Star(spark, feeds).dimension("customer")
     b = Star(spark, shuffled).dimension("customer")
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_merge_rejects_versions_without_a_stamp(spark):
+    raw = customers(spark, [(5, 1, 4, 1, 1, "x", None)])
+    staged = raw.select(*CUSTOMER.staged_columns())
+    with pytest.raises(ValueError):
+        scd.scd2_merge(base(spark), staged, CUSTOMER)
