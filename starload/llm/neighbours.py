@@ -137,7 +137,7 @@ def _best(links: DataFrame, k: int) -> DataFrame:
     return links.groupBy("node").agg(near.alias("near")).select("node", F.explode("near").alias("n")).select("node", "n.other", "n.d")
 
 
-def neighbour_graph(nodes: DataFrame, k: int = 16, rounds: int = 3, projections: int = 4) -> DataFrame:
+def neighbour_graph(nodes: DataFrame, k: int = 24, rounds: int = 3, projections: int = 4) -> DataFrame:
     """(node, other, d): about the `k` nearest neighbours of every node of
     `nodes` (node, vector; one dimension for all)."""
     first = nodes.select(F.size("vector").alias("n")).first()
@@ -150,7 +150,7 @@ def neighbour_graph(nodes: DataFrame, k: int = 16, rounds: int = 3, projections:
     return graph
 
 
-def search_graph(queries: DataFrame, nodes: DataFrame, graph: DataFrame, beam: int = 48, most_steps: int = 20) -> DataFrame:
+def search_graph(queries: DataFrame, nodes: DataFrame, graph: DataFrame, beam: int = 160, most_steps: int = 20) -> DataFrame:
     """Greedy search for `queries` (query, vector, start: a node to begin at).
 
     Returns (query, node, d) for the `beam` nearest nodes met. Every step looks
