@@ -87,19 +87,19 @@ class Shard:
         term, piece = (keys[first] // np.uint64(n)).astype(np.int64), (keys[first] % np.uint64(n)).astype(np.int64)
         length = np.diff(offsets)
         norm = K1 * (1 - B + B * length / max(1.0, length.mean()))
-        self.pieces = piece.astype(np.int32)
-        self.scores = (idf[term] * count * (K1 + 1) / (count + norm[piece])).astype(np.float32)
+        scores = idf[term] * count * (K1 + 1) / (count + norm[piece])
+        self.postings = np.empty(len(piece), [("piece", np.int64), ("score", np.float64)])
+        self.postings["piece"], self.postings["score"] = piece, scores
         self.starts = np.searchsorted(term, np.arange(int(size) + 1))
         # A piece's query: its highest-scoring terms.
-        order = np.lexsort((-self.scores, piece))
+        order = np.lexsort((-scores, piece))
         begin = np.searchsorted(piece[order], np.arange(n + 1))
         self.queries = [term[order[a : min(b, a + QUERY_TERMS)]] for a, b in zip(begin[:-1], begin[1:], strict=True)]
 
     def scores_for(self, seed: int, n: int) -> np.ndarray:
         terms = self.queries[seed]
-        starts = self.starts[terms]
-        lengths = self.starts[terms + 1] - starts
-        return np.bincount(gather(starts, lengths, self.pieces), gather(starts, lengths, self.scores), n)
+        postings = np.concatenate([self.postings[a:b] for a, b in zip(self.starts[terms], self.starts[terms + 1], strict=True)])
+        return np.bincount(postings["piece"], postings["score"], n)
 
 
 def next_length(total: int, window: int) -> int:

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BATCH_BYTES = 24 << 20
+BATCH_BYTES = 12 << 20
 
 
 def text_slices(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[pa.Array]:
@@ -87,37 +87,40 @@ class ByteBpe:
 
     def _each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Lengths and ids of texts encoded one by one."""
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
-        return lengths, np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum()))
+        return lengths, np.concatenate([*found, np.zeros(0, np.uint32)])
 
     def _spaced_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Lengths and ids of words without spaces, each led by one space.
         Many are encoded as one text: a token led by a space begins a word."""
         words = words.to_pylist()
+        blank = words.index("") if "" in words else None  # the space that ends a text
+        if blank is not None:
+            del words[blank]
         lines = [" " + " ".join(words[i : i + 500]) for i in range(0, len(words), 500)]
         _, flat = self._each(lines)
         begins = np.flatnonzero(self.spaced[flat])
-        return np.diff(np.append(begins, len(flat))), flat
+        lengths = np.diff(np.append(begins, len(flat)))
+        if blank is not None:
+            own, ids = self._each([" "])
+            flat = np.insert(flat, [int(lengths[:blank].sum())] * len(ids), ids)
+            lengths = np.insert(lengths, blank, own)
+        return lengths, flat
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """(starts in `flat`, lengths) of distinct words, remembered or new."""
         at = pc.index_in(words, value_set=self.known)
+        if len(self.known) + at.null_count > self.remember and len(self.known):
+            self.known, self.lengths, self.flat = self.known.slice(0, 0), self.lengths[:0], self.flat[:0]
+            return self._encode_words(words)
         new = words.filter(pc.is_null(at))
-        blank = pc.equal(new, "")
-        lengths, flat = self._spaced_words(new.filter(pc.invert(blank)))
-        if pc.any(blank).as_py():  # the space that ends a text
-            n, ids = self._each([" "])
-            lengths, flat = np.append(lengths, n), np.append(flat, ids)
-            new = pa.concat_arrays([new.filter(pc.invert(blank)), new.filter(blank)])
-        if len(self.known) + len(new) > self.remember:
-            self.known = self.known.slice(0, 0)
-            self.lengths, self.flat = self.lengths[:0], self.flat[:0]
-            if len(new) < len(words):
-                return self._encode_words(words)
+        place = pc.fill_null(at, -1).to_numpy().astype(np.int64)
+        place[place < 0] = len(self.known) + np.arange(len(new))
+        lengths, flat = self._spaced_words(new)
         self.known = pa.concat_arrays([self.known, new])
         self.lengths, self.flat = np.append(self.lengths, lengths), np.append(self.flat, flat)
-        at = pc.index_in(words, value_set=self.known).to_numpy()
-        return (np.cumsum(self.lengths) - self.lengths)[at], self.lengths[at]
+        return (np.cumsum(self.lengths) - self.lengths)[place], self.lengths[place]
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """(offsets, ids): text i has ``ids[offsets[i]:offsets[i + 1]]``, with
