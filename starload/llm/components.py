@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from starload.sources.storage import scratch_folder
 
 
+ROW_GROUP_BYTES = 16 << 20  # what a task holds of each file that it writes
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """`df` written once under the shared checkpoint folder and read back, so
     later steps neither repeat its work nor depend on a lost executor."""
     path = scratch_folder(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BATCH_BYTES = 12 << 20
+BATCH_BYTES = 8 << 20
 
 
 def text_slices(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[pa.Array]:
@@ -72,7 +72,7 @@ class ByteBpe:
     words kept from one batch to the next; it never changes a result.
     """
 
-    def __init__(self, path: str, remember: int = 2_000_000):
+    def __init__(self, path: str, remember: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 

@@ -88,27 +88,25 @@ def fit_ftrl(
     return names[kept], w[kept], float(w[-1])
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "toxic", max_rows: int = 20_000) -> pd.DataFrame:
-    """Fit on `labelled` rows; returns (feature, weight) with the intercept
-    under feature -1.
-
-    At most `max_rows` rows are used, those whose text hashes lowest, so the
-    sample and the one task that fits it stay bounded. Rows without a label are
-    left out, repeated texts count once per label. Without rows the model is
-    empty and every score is 0.5.
+def train(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000) -> pd.DataFrame:
+    """Fit on `docs` (doc_id, text) by `labels` (doc_id, toxic); returns
+    (feature, weight) with the intercept under feature -1.
+
+    At most `max_rows` labelled ids are used, those that hash lowest, so the
+    sample, its broadcast and the one task that fits it stay bounded. Rows
+    without a label are left out; contradicting labels count as toxic. Without
+    rows the model is empty and every score is 0.5.
     """
-    digest = F.xxhash64(F.coalesce(F.col(text), F.lit("")))
-    sample = (
-        labelled.filter(F.col(label).isNotNull())
-        .select(F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(label).cast("int").alias("label"), digest.alias("h"))
-        .dropDuplicates(["h", "label"])
-        .orderBy("h", "label")
-        .limit(max_rows)
-    )
+    known = labels.filter("doc_id is not null and toxic is not null")
+    known = known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    sample = texts.join(F.broadcast(chosen), "doc_id").select("text", "label")
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features, labels = [], []
         for batch in batches:
+            batch = batch.slice(0, max_rows - len(labels))  # ids may repeat
             labels += batch.column("label").to_pylist()
             for part in text_slices(batch.column("text")):
                 row, feature = text_features(part)
@@ -121,7 +119,7 @@ def train(labelled: DataFrame, text: str = "text", label: str = "toxic", max_row
             ["feature", "weight"],
         )
 
-    return sample.coalesce(1).mapInArrow(fit, "feature long, weight double").toPandas()
+    return sample.repartition(1).mapInArrow(fit, "feature long, weight double").toPandas()
 
 
 def toxicity_score(text: Column | str, model: pd.DataFrame) -> Column:
@@ -157,13 +155,6 @@ def held_out(doc_id: Column | str) -> Column:
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % 3 == 1, F.lit(True))
 
 
-def train_on_labels(docs: DataFrame, labels: DataFrame) -> pd.DataFrame:
-    """The model of documents and their labels (doc_id, toxic), without the
-    held-out rows. A document with contradicting labels counts as toxic."""
-    known = labels.filter(~held_out("doc_id")).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return train(docs.select("doc_id", "text").join(known, "doc_id"))
-
-
 def filter_toxic(docs: DataFrame, model: pd.DataFrame, threshold: float = 0.7, text: str = "text") -> DataFrame:
     """The rows of `docs` that score below `threshold`, columns unchanged."""
     name = "_score" + "_" * max(map(len, docs.columns), default=0)
@@ -173,6 +164,7 @@ def filter_toxic(docs: DataFrame, model: pd.DataFrame, threshold: float = 0.7, t
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score and verdict (0.7 and above) for every document."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    model = train_on_labels(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    model = train(docs, labels.filter(~held_out("doc_id")))
     scored = docs.select("doc_id", held_out("doc_id").alias("held_out"), toxicity_score("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
