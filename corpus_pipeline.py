@@ -24,7 +24,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 def not_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts that a model of the labelled documents scores as toxic."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    return toxicity.filter_toxic(docs, toxicity.train_on_labels(docs, labels))
+    return toxicity.filter_toxic(docs, toxicity.train(docs, labels))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
