@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import functools
 import os
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -195,20 +194,12 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 1, window
     return pack(stored(tokenise(docs, tokenizer_file, end_id), "tokens"), window)
 
 
-def with_checksum(pieces: DataFrame) -> DataFrame:
-    """Replaces a piece's ids by their crc32."""
-
-    @F.arrow_udf("long")
-    def crc(ids: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(x.as_buffer()) for x in ids], pa.int64())
-
-    return pieces.withColumn("ids_crc32", crc("ids")).drop("ids")
-
-
 def packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents packed into sequences of at most 2048 tokens, one row per
     piece. The tokenizer folder defaults to TOKENIZER_DIR."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    pieces = with_checksum(pack_documents(docs, path))
-    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    pieces = pack_documents(docs, path)
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import os
 import struct
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -198,10 +197,6 @@ def token_archive(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     path = scratch_folder(spark, "token-archive")
     write_tokens(spark.read.parquet(f"{folder}/documents.parquet"), path, tokenizer_file, end_id=0)
 
-    @F.arrow_udf("long")
-    def crc(ids: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(x.as_buffer()) for x in ids], pa.int64())
-
     return read_tokens(spark, path).select(
-        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), crc("ids").alias("ids_crc32")
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
