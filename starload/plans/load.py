@@ -159,8 +159,9 @@ def load_batch(spark: SparkSession, feeds: dict[str, DataFrame], root: str, batc
         open_rows += counts["o"]
         dim_max[spec.name] = counts["m"]
 
-    tables.write_once(date_dimension(spark), calendar_path(root), partition_col="year")
-    calendar = spark.read.parquet(calendar_path(root))
+    days = date_dimension(spark)
+    tables.write_once(days, calendar_path(root), partition_col="year")
+    calendar = spark.read.schema(days.schema).parquet(calendar_path(root))
 
     if offsets is not None and "fact_order_item" in offsets:
         offset = offsets["fact_order_item"]
@@ -194,7 +195,8 @@ def load_batch(spark: SparkSession, feeds: dict[str, DataFrame], root: str, batc
     acks = union_all(
         cdc.consumed_lsn_text(staged[s.name]).withColumn("table_name", F.lit(s.table)) for s in ENTITIES
     )
-    tables.write_table(acks.repartition("table_name"), ack_path(root, batch_id), partition_col="table_name")
+    # Rebalancing splits a large table's acknowledgements over tasks.
+    tables.write_table(acks.hint("rebalance", "table_name"), ack_path(root, batch_id), partition_col="table_name")
 
     return BatchResult(batch_id, staged_rows, dim_rows, open_rows, totals["n"], late, expected == totals["a"])
 

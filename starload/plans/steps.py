@@ -14,12 +14,12 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.constants import CALENDAR_END, CALENDAR_START, OP_INSERT
+from starload.constants import CALENDAR_START, OP_INSERT
 from starload.functions import dates as D
 from starload.functions.lsn import lsn_hex as lsn_text
 from starload.functions.money import line_amount as amount_of
 from starload.operators import cdc, scd
-from starload.operators.calendar import calendar_attributes, date_lookup as join_calendar, date_spine as spine
+from starload.operators.calendar import date_dimension, date_lookup as join_calendar, date_spine as spine
 from starload.operators.keys import max_key as largest_key
 from starload.operators.keys import with_surrogate_key
 from starload.operators.lookup import point_in_time
@@ -294,13 +294,12 @@ def date_spine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    """The calendar: the standard span, widened to every business day of the
-    orders if they fall outside it."""
-    span = _span(spark, folder)
-    lo, hi = CALENDAR_START, CALENDAR_END
-    if span is not None:
-        lo, hi = min(lo, span[0]), max(hi, span[1])
-    return calendar_attributes(spine(spark, lo, hi))
+    """The fact's calendar over its fixed span, with the number of order
+    changes stamped on each day. Stamps outside the span add no days."""
+    stamped = read_changes(spark, folder, ORDER).select(D.event_date("last_modified").alias("date"))
+    counts = stamped.groupBy("date").agg(F.count("*").alias("order_changes"))
+    joined = date_dimension(spark).join(counts, "date", "left")
+    return joined.withColumn("order_changes", F.coalesce("order_changes", F.lit(0)))
 
 
 def date_key(spark: SparkSession, folder: str) -> DataFrame:

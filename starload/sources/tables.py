@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from starload.schema import conform, empty
 
@@ -34,13 +33,16 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def table_or_empty(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """The stored table at ``path``, or an empty frame of ``schema``."""
+    """The stored table at ``path``, or an empty frame of ``schema`` if the
+    path does not exist. A table that is there but cannot be read is an error."""
     if not exists(spark, path):
         return empty(spark, schema)
-    try:
-        return conform(spark.read.format(fmt).schema(schema).load(path), schema)
-    except AnalysisException:
-        return empty(spark, schema)
+    return conform(spark.read.format(fmt).schema(schema).load(path), schema)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the last write to ``path`` was committed."""
+    return exists(spark, f"{path}/_SUCCESS")
 
 
 def snapshot_path(root: str, table: str, batch_id: int) -> str:
@@ -58,13 +60,13 @@ def write_snapshot(df: DataFrame, root: str, table: str, batch_id: int, sort_by=
 
 def read_snapshot(spark: SparkSession, root: str, table: str, batch_id: int, schema: T.StructType) -> DataFrame:
     """Batch ``batch_id``'s state of ``table``; batch 0 is the empty table.
-    A missing later snapshot is an error: only the first batch may start
-    from nothing."""
+    A missing or half-written later snapshot is an error: only the first batch
+    may start from nothing."""
     if batch_id <= 0:
         return empty(spark, schema)
     path = snapshot_path(root, table, batch_id)
-    if not exists(spark, path):
-        raise FileNotFoundError(f"{table} has no snapshot for batch {batch_id} under {root}")
+    if not is_complete(spark, path):
+        raise FileNotFoundError(f"{table} has no complete snapshot for batch {batch_id} under {root}")
     return conform(spark.read.schema(schema).parquet(path), schema)
 
 
@@ -81,8 +83,11 @@ def write_partition(df: DataFrame, path: str, partition_col: str = "batch_id", f
 
 
 def write_once(df: DataFrame, path: str, partition_col: str | None = None, fmt: str = "parquet") -> None:
-    """Write a table only if it does not exist yet, e.g. the calendar."""
-    w = df.write.mode("ignore").format(fmt)
+    """Write a table only if it does not exist yet, e.g. the calendar. What a
+    stopped write left behind is replaced."""
+    if is_complete(df.sparkSession, path):
+        return
+    w = df.write.mode("overwrite").option("partitionOverwriteMode", "static").format(fmt)
     if partition_col:
         w = w.partitionBy(partition_col)
     w.save(path)
