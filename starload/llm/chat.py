@@ -68,7 +68,7 @@ def reply_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     for jump in reversed(jumps[:-1]):  # each marked message also marks the one a jump above it
         above = paths.join(jump.select("node", "up", "steps"), "node").filter("up is not null")
         above = above.select("path", F.col("up").alias("node"), "total", (F.col("depth") - F.col("steps")).alias("depth"))
-        paths = paths.unionByName(above)
+        paths = stored(paths.unionByName(above), "paths")
     roots = paths.filter("depth = 0").select("path", "total", F.col("node").alias("root"))
     best = Window.partitionBy("root").orderBy(F.desc("total"), "path")
     chosen = roots.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= per_tree)
