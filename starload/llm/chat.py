@@ -53,16 +53,15 @@ def reply_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     )
     jumps = [stored(start, "replies")]
     size = jumps[0].count()
+    whole = jumps[0].filter("up is null")  # messages summed up as far as their root
     while 2 ** (len(jumps) - 1) <= size and jumps[-1].filter("up is not null").limit(1).count():
-        a, b = jumps[-1].alias("a"), jumps[-1].alias("b")
-        further = a.join(b, F.col("a.up") == F.col("b.node"), "left").select(
-            "a.node",
-            "b.up",
-            (F.col("a.total") + F.coalesce("b.total", F.lit(0.0))).alias("total"),
-            (F.col("a.steps") + F.coalesce("b.steps", F.lit(0))).alias("steps"),
+        open_ = jumps[-1].filter("up is not null")  # only these look further
+        a, b = open_.alias("a"), open_.unionByName(whole).alias("b")
+        further = a.join(b, F.col("a.up") == F.col("b.node")).select(
+            "a.node", "b.up", (F.col("a.total") + F.col("b.total")).alias("total"), (F.col("a.steps") + F.col("b.steps")).alias("steps")
         )
         jumps.append(stored(further, "replies"))
-    whole = jumps[-1].filter("up is null")  # the rest runs in circles
+        whole = whole.unionByName(jumps[-1].filter("up is null"))  # what never gets there runs in circles
     leaves = whole.join(messages.select(F.col("parent").alias("node")), "node", "left_anti")
     paths = leaves.select(F.col("node").alias("path"), "node", "total", (F.col("steps") - 1).alias("depth"))
     for jump in reversed(jumps[:-1]):  # each marked message also marks the one a jump above it
