@@ -6,12 +6,14 @@ are those in force when the order was placed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.constants import OP_INSERT, OPEN_END
 from starload.functions.dates import month_label, quarter_label
 from starload.functions.money import SUM_TYPE, line_amount, money_sum
+from starload.operators.calendar import date_lookup
+from starload.operators.lookup import point_in_time
 from starload.operators.quality import count_if
 from starload.operators.ranking import running_total, top_k_per_group
 from starload.plans.sales import ORDER, Star, order_lines, read_changes
@@ -27,12 +29,19 @@ def _version(dim: DataFrame, fact_key: str, columns: dict[str, str]) -> DataFram
     return dim.select(F.col("dimkey").alias(fact_key), *[F.col(src).alias(out) for out, src in columns.items()])
 
 
+def _customer_lines(star: Star, columns: dict[str, str]) -> DataFrame:
+    """Order lines with their amount and columns of the customer's version in
+    force when the order was placed."""
+    x = point_in_time(star.lines(), star.dimension("customer"), "customer_id", star.ts, columns)
+    return x.withColumn("amount", line_amount("quantity", "unit_price"))
+
+
 def revenue_by_quarter_country(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and lines per calendar quarter and the customer's country at
     order time; null quarter or country are groups of their own."""
     star = Star.from_folder(spark, folder)
-    x = _with_day(star.fact(), star.calendar(), ("quarter",))
-    x = x.join(_version(star.dimension("customer"), "customerkey", {"country": "country"}), "customerkey", "left")
+    x = date_lookup(_customer_lines(star, {"country": "country"}), star.calendar(), star.ts)
+    x = _with_day(x, star.calendar(), ("quarter",))
     return x.groupBy("quarter", "country").agg(
         money_sum("amount").alias("revenue"), F.count("order_item_id").cast("long").alias("lines")
     )
@@ -42,17 +51,15 @@ def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, distinct orders and weekend flag for every calendar day from
     the first to the last day with fact rows, days without orders included."""
     star = Star.from_folder(spark, folder)
-    fact = star.fact().where(F.col("datekey").isNotNull())
+    fact = star.fact_without_key().where(F.col("datekey").isNotNull())
     per_day = fact.groupBy("datekey").agg(
         F.sum("amount").alias("_rev"), F.countDistinct("order_id").alias("_orders")
     )
-    span = per_day.agg(F.min("datekey").alias("lo"), F.max("datekey").alias("hi")).first()
-    cal = star.calendar()
-    if span["lo"] is None:
-        days = cal.where(F.lit(False))
-    else:
-        days = cal.where(F.col("dimkey").between(span["lo"], span["hi"]))
-    x = days.select("date", F.col("dimkey").alias("datekey"), "isweekend").join(per_day, "datekey", "left")
+    days = star.calendar().select("date", F.col("dimkey").alias("datekey"), "isweekend").join(per_day, "datekey", "left")
+    # One window over the calendar, which has a fixed number of days.
+    sold, whole = F.when(F.col("_orders").isNotNull(), F.col("datekey")), Window.partitionBy()
+    x = days.withColumn("_lo", F.min(sold).over(whole)).withColumn("_hi", F.max(sold).over(whole))
+    x = x.where(F.col("datekey").between(F.col("_lo"), F.col("_hi")))
     return x.select(
         "date",
         F.coalesce(F.col("_rev"), F.lit(0)).cast(SUM_TYPE).alias("revenue"),
@@ -65,7 +72,7 @@ def revenue_by_supplier_year(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly revenue per supplier version, naming the supplier as it stood
     when each order was placed."""
     star = Star.from_folder(spark, folder)
-    fact = star.fact().where(F.col("supplierkey").isNotNull() & F.col("datekey").isNotNull())
+    fact = star.fact_without_key().where(F.col("supplierkey").isNotNull() & F.col("datekey").isNotNull())
     per = _with_day(fact, star.calendar(), ("year",)).groupBy("year", "supplierkey").agg(
         money_sum("amount").alias("revenue"), F.count(F.lit(1)).cast("long").alias("lines")
     )
@@ -79,7 +86,7 @@ def top_products_by_year(spark: SparkSession, folder: str, k: int = 10) -> DataF
     """The ``k`` products with the highest revenue per year; all versions of a
     product count together, ties go to the smaller product id."""
     star = Star.from_folder(spark, folder)
-    fact = star.fact().where(F.col("productkey").isNotNull() & F.col("datekey").isNotNull())
+    fact = star.fact_without_key().where(F.col("productkey").isNotNull() & F.col("datekey").isNotNull())
     x = _with_day(fact, star.calendar(), ("year",)).join(
         _version(star.dimension("product"), "productkey", {"product_id": "product_id"}), "productkey", "left"
     )
@@ -92,7 +99,7 @@ def weekend_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Per month, revenue, the part taken on Saturdays and Sundays and its
     share (null when revenue is 0)."""
     star = Star.from_folder(spark, folder)
-    fact = star.fact().where(F.col("datekey").isNotNull())
+    fact = star.fact_without_key().where(F.col("datekey").isNotNull())
     x = _with_day(fact, star.calendar(), ("year", "month", "isweekend"))
     per = x.groupBy("year", "month").agg(
         money_sum("amount").alias("revenue"),
@@ -146,7 +153,7 @@ def customer_running_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def discontinued_product_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly sales of products that were discontinued when ordered."""
     star = Star.from_folder(spark, folder)
-    fact = star.fact().where(F.col("productkey").isNotNull() & F.col("datekey").isNotNull())
+    fact = star.fact_without_key().where(F.col("productkey").isNotNull() & F.col("datekey").isNotNull())
     prod = _version(star.dimension("product"), "productkey", {"product_id": "product_id", "_disc": "is_discontinued"})
     x = _with_day(fact.join(prod, "productkey").where(F.col("_disc")), star.calendar(), ("year",))
     return x.groupBy("year").agg(
@@ -242,13 +249,11 @@ def revenue_current_vs_historical_country(spark: SparkSession, folder: str) -> D
     """Revenue per country two ways: by the customer's country when ordering
     and by the customer's current country. Both columns have the same total."""
     star = Star.from_folder(spark, folder)
-    dim = star.dimension("customer")
-    fact = star.fact().where(F.col("order_item_id").isNotNull())
-    hist = _version(dim, "customerkey", {"_hist": "country", "_cid": "customer_id"})
-    current = dim.where(F.col("end_date") == ts_ntz(OPEN_END)).select(
+    lines = _customer_lines(star, {"_hist": "country", "_cid": "customer_id"}).where(F.col("order_item_id").isNotNull())
+    current = star.dimension("customer").where(F.col("end_date") == ts_ntz(OPEN_END)).select(
         F.col("customer_id").alias("_cid"), F.col("country").alias("_curr")
     )
-    x = fact.join(hist, "customerkey", "left").join(current, "_cid", "left")
+    x = lines.join(current, "_cid", "left")
     both = x.select("amount", "_hist", "_curr")
     h = both.select(F.col("_hist").alias("country"), F.col("amount").alias("_h"), F.lit(None).cast("decimal(23,2)").alias("_c"))
     c = both.select(F.col("_curr").alias("country"), F.lit(None).cast("decimal(23,2)").alias("_h"), F.col("amount").alias("_c"))
@@ -272,7 +277,7 @@ def approx_amount_quantiles(spark: SparkSession, folder: str, accuracy: int = 10
     """Per year: line count and approximate 50th, 90th and 99th percentiles of
     line amounts (rank error about 1/accuracy of the count)."""
     star = Star.from_folder(spark, folder)
-    fact = star.fact().where(F.col("order_item_id").isNotNull() & F.col("datekey").isNotNull())
+    fact = star.fact_without_key().where(F.col("order_item_id").isNotNull() & F.col("datekey").isNotNull())
     x = _with_day(fact, star.calendar(), ("year",))
     q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
     per = x.groupBy("year").agg(F.count(F.lit(1)).cast("long").alias("lines"), q.alias("_q"))

@@ -23,6 +23,7 @@ from starload.operators.cdc import batch_of, compact_changes
 from starload.operators.keys import with_surrogate_key
 from starload.operators.lookup import point_in_time
 from starload.operators.scd import scd2_merge
+from starload.plans.common import union_all
 from starload.schema import EntitySpec, conform, empty
 
 MONEY = T.DecimalType(12, 2)
@@ -135,6 +136,19 @@ def read_feeds(spark: SparkSession, folder: str, specs: Sequence[EntitySpec] = E
     return {s.name: read_changes(spark, folder, s) for s in specs}
 
 
+class FolderFeeds(dict):
+    """The change tables of ``folder`` by entity name, each opened on first
+    use, so a query needs only the tables that it reads."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__()
+        self.spark, self.folder = spark, folder
+
+    def __missing__(self, entity: str) -> DataFrame:
+        self[entity] = read_changes(self.spark, self.folder, SPECS[entity])
+        return self[entity]
+
+
 def stage(changes: DataFrame, spec: EntitySpec, scope: str = "key") -> DataFrame:
     """Stage a change table as one batch (see :func:`compact_changes`)."""
     return compact_changes(changes, spec, scope)
@@ -182,8 +196,9 @@ def resolve_keys(
 
 
 def fact_rows(resolved: DataFrame, batch_id) -> DataFrame:
-    """Project resolved lines to fact columns, without factkey."""
+    """Project resolved lines to fact columns, with factkey if they have it."""
     return resolved.select(
+        *[c for c in resolved.columns if c == "factkey"],
         F.lit(batch_id).cast("int").alias("batch_id") if not isinstance(batch_id, str) else F.col(batch_id),
         "order_id",
         "order_item_id",
@@ -199,6 +214,15 @@ def fact_rows(resolved: DataFrame, batch_id) -> DataFrame:
     )
 
 
+def number_lines(lines: DataFrame, offset: int) -> DataFrame:
+    """factkey from offset + 1 by (order_id, order_item_id nulls first).
+
+    Half-open lookups match one version at most, so each line is one fact row
+    and can be numbered while it is still narrow.
+    """
+    return with_surrogate_key(lines, "factkey", ["order_id", F.col("order_item_id").asc_nulls_first()], offset)
+
+
 def number_fact(rows: DataFrame, offset: int) -> DataFrame:
     """factkey from offset + 1 by (batch_id, order_id, order_item_id nulls first)."""
     keyed = with_surrogate_key(
@@ -216,9 +240,9 @@ class Star:
 
     ``cuts`` are ascending LSNs splitting the staged rows into consecutive
     batches (k cuts give k+1 batches); by default everything is one batch.
-    Nothing is cached: numbered versions and fact rows are backed by
-    checkpoints, so later steps re-read them instead of recomputing joins,
-    and a session running many queries keeps no cache entries behind.
+    Nothing is cached: numbered versions and order lines are backed by stored
+    tables, so later steps re-read them instead of staging anew, and a session
+    running many queries keeps no cache entries behind.
     """
 
     spark: SparkSession
@@ -231,7 +255,7 @@ class Star:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, cuts: Sequence = (), **kw) -> Star:
-        return cls(spark, read_feeds(spark, folder), tuple(cuts), **kw)
+        return cls(spark, FolderFeeds(spark, folder), tuple(cuts), **kw)
 
     @property
     def n_batches(self) -> int:
@@ -267,25 +291,32 @@ class Star:
             self._state[key] = history
         return self._state[key]
 
+    def lines(self, b: int = 1) -> DataFrame:
+        """The order lines of a batch."""
+        return order_lines(self.staged_batch("order", b), self.staged_batch("order_item", b))
+
+    def _fact_rows(self, lines: DataFrame, b: int) -> DataFrame:
+        dims = {s.name: self._history(s.name)[b - 1] for s in DIMENSIONS}
+        resolved = resolve_keys(
+            lines, dims["customer"], dims["product"], dims["supplier"], self.calendar(), self.ts, self.bounds
+        )
+        return fact_rows(resolved, b)
+
     def _load(self) -> None:
         if "fact" in self._state:
             return
         facts = []
         offset = 0
         for b in range(1, self.n_batches + 1):
-            dims = {s.name: self._history(s.name)[b - 1] for s in DIMENSIONS}
-            lines = order_lines(self.staged_batch("order", b), self.staged_batch("order_item", b))
-            resolved = resolve_keys(
-                lines, dims["customer"], dims["product"], dims["supplier"], self.calendar(), self.ts, self.bounds
-            )
-            fact_b = number_fact(fact_rows(resolved, b), offset)
-            facts.append(fact_b)
+            if self.bounds == "half_open":
+                numbered = number_lines(self.lines(b), offset)
+                facts.append(conform(self._fact_rows(numbered, b), FACT_SCHEMA))
+            else:
+                numbered = number_fact(self._fact_rows(self.lines(b), b), offset)
+                facts.append(numbered)
             if b < self.n_batches:
-                offset = offset + fact_b.count()
-        fact = facts[0]
-        for f in facts[1:]:
-            fact = fact.unionByName(f)
-        self._state["fact"] = fact
+                offset = offset + numbered.count()
+        self._state["fact"] = union_all(facts)
 
     def dimension(self, entity: str, after_batch: int | None = None) -> DataFrame:
         """A dimension after the given batch (default: the last)."""
@@ -295,3 +326,9 @@ class Star:
     def fact(self) -> DataFrame:
         self._load()
         return self._state["fact"]
+
+    def fact_without_key(self) -> DataFrame:
+        """The fact without its ``factkey``, for queries that do not use it: no
+        row of it is numbered or stored."""
+        schema = T.StructType([f for f in FACT_SCHEMA.fields if f.name != "factkey"])
+        return union_all(conform(self._fact_rows(self.lines(b), b), schema) for b in range(1, self.n_batches + 1))
