@@ -69,8 +69,33 @@ def _nearest(node: np.ndarray, other: np.ndarray, d: np.ndarray, k: int) -> pa.R
     )
 
 
-def _block_links(nodes: DataFrame, dim: int, k: int, seed: int, block: int = 500) -> DataFrame:
-    """Nearest neighbours within blocks of vectors that project alike."""
+def _partitions(spark: SparkSession, rows: int, least: int) -> int:
+    """The session's number of partitions, or fewer so that each has about
+    `least` rows: vectors only meet within a partition."""
+    return max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), rows // least))
+
+
+def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    return pa.Table.from_batches(batches).combine_chunks().to_batches()[0]
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], block: int) -> Iterator[pa.RecordBatch]:
+    """The rows of a partition in slices of `block` to 2 `block` - 1 rows; only
+    a partition with fewer rows gives a smaller one."""
+    rest: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows, start = _joined([*rest, batch]), 0
+        while rows.num_rows - start >= 2 * block:
+            yield rows.slice(start, block)
+            start += block
+        rest = [rows.slice(start)]
+    yield from rest
+
+
+def _block_links(nodes: DataFrame, count: int, dim: int, k: int, seed: int, block: int = 500) -> DataFrame:
+    """Nearest neighbours within blocks of the `count` vectors that project alike."""
     direction = np.random.default_rng(seed).normal(size=dim)
 
     @F.arrow_udf("double")
@@ -78,38 +103,43 @@ def _block_links(nodes: DataFrame, dim: int, k: int, seed: int, block: int = 500
         return pa.array(_vectors(vectors) @ direction)
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, block):
-                part = batch.slice(start, block)
-                ids, x = part.column("node").to_numpy(), _vectors(part.column("vector")).astype(np.float32)
-                square = (x * x).sum(1)
-                d = np.maximum(square[:, None] + square - 2 * x @ x.T, 0)
-                np.fill_diagonal(d, np.inf)
-                least = np.argsort(d, axis=1)[:, : min(k, len(ids) - 1)]
-                rows = np.repeat(np.arange(len(ids)), least.shape[1])
-                yield _nearest(ids[rows], ids[least.ravel()], np.sqrt(d[rows, least.ravel()]), k)
-
-    parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        for part in _blocks(batches, block):
+            ids, x = part.column("node").to_numpy(), _vectors(part.column("vector")).astype(np.float32)
+            square = (x * x).sum(1)
+            d = np.maximum(square[:, None] + square - 2 * x @ x.T, 0)
+            np.fill_diagonal(d, np.inf)
+            least = np.argsort(d, axis=1)[:, : min(k, len(ids) - 1)]
+            rows = np.repeat(np.arange(len(ids)), least.shape[1])
+            yield _nearest(ids[rows], ids[least.ravel()], np.sqrt(d[rows, least.ravel()]), k)
+
+    parts = _partitions(nodes.sparkSession, count, 4 * block)  # range bounds are estimates
     placed = nodes.select("node", "vector", project("vector").alias("p"))
     ordered = placed.repartitionByRange(parts, "p", "node").sortWithinPartitions("p", "node")
     return ordered.select("node", "vector").mapInArrow(near, LINKS)
 
 
-def _meetings(graph: DataFrame, nodes: DataFrame, k: int) -> DataFrame:
+def _meetings(graph: DataFrame, nodes: DataFrame, count: int, k: int) -> DataFrame:
     """Links between vectors that meet around a common neighbour.
 
     Around each node stand its neighbours and those it is a neighbour of, in
     random order; each meets the next 2 k. A hub's many vectors thus cost no
-    more than their number, and `slot` spreads them over tasks.
+    more than their number, and `slot` spreads them over tasks. A node with
+    fewer than k neighbours takes any.
     """
-    worst = graph.groupBy("node").agg(F.max("d").alias("worst"))
+    full = graph.groupBy("node").agg(F.max("d").alias("worst"), F.count("*").alias("n")).filter(F.col("n") >= k)
+    worst = F.coalesce("worst", F.lit(float("inf")).cast("float")).alias("worst")
     both = graph.select("node", "other").unionByName(graph.select(F.col("other").alias("node"), F.col("node").alias("other")))
     slot = F.pmod(F.xxhash64("node", "other"), F.lit(8 * k))
-    carried = nodes.join(worst, "node").select(F.col("node").alias("other"), "vector", "worst")
+    carried = nodes.join(full, "node", "left").select(F.col("node").alias("other"), "vector", worst)
     around = both.distinct().join(carried, "other").withColumn("slot", slot)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last: list[pa.RecordBatch] = []
         for batch in batches:
+            if not batch.num_rows:
+                continue
+            batch = _joined([*last, batch])
+            last = [batch.slice(max(0, batch.num_rows - 2 * k))]  # they also meet what follows
             hub, ids = batch.column("node").to_numpy(), batch.column("other").to_numpy()
             x, worst = _vectors(batch.column("vector")), batch.column("worst").to_numpy()
             found: list[list[np.ndarray]] = [[], [], []]
@@ -127,7 +157,7 @@ def _meetings(graph: DataFrame, nodes: DataFrame, k: int) -> DataFrame:
             if found[0]:
                 yield _nearest(*(np.concatenate(column) for column in found), k)
 
-    parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = _partitions(nodes.sparkSession, count, 500)  # of some 2 k rows around each node
     ordered = around.repartitionByRange(parts, "node", "slot").sortWithinPartitions("node", "slot")
     return ordered.select("node", "other", "vector", "worst").mapInArrow(meet, LINKS)
 
@@ -140,13 +170,13 @@ def _best(links: DataFrame, k: int) -> DataFrame:
 def neighbour_graph(nodes: DataFrame, k: int = 24, rounds: int = 3, projections: int = 4) -> DataFrame:
     """(node, other, d): about the `k` nearest neighbours of every node of
     `nodes` (node, vector; one dimension for all)."""
-    first = nodes.select(F.size("vector").alias("n")).first()
-    links = [_block_links(nodes, first.n if first else 1, k, seed) for seed in range(projections)]
+    count, dim = nodes.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
+    links = [_block_links(nodes, count, dim, k, seed) for seed in range(projections)]
     for other in links[1:]:
         links[0] = links[0].unionByName(other)
     graph = stored(_best(links[0], k), "graph")
     for _ in range(rounds):
-        graph = stored(_best(graph.unionByName(_meetings(graph, nodes, k)), k), "graph")
+        graph = stored(_best(graph.unionByName(_meetings(graph, nodes, count, k)), k), "graph")
     return graph
 
 

@@ -52,6 +52,20 @@ def test_neighbours_of_few_vectors_are_exact(spark):
     assert by_query[20] == [i for _, i in near[:5]]
 
 
+def test_neighbours_do_not_depend_on_the_number_of_partitions(spark):
+    pick = random.Random(6)
+    vectors = [(i, [pick.gauss(0, 1) for _ in range(8)]) for i in range(60)]
+    rows = spark.createDataFrame(vectors, "vec_id long, vector array<float>")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "100")
+    try:
+        found = neighbours.nearest_vectors(rows, F.col("vec_id") == 20, k=5).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    near = sorted((sum((a - b) ** 2 for a, b in zip(v, vectors[20][1], strict=True)), i) for i, v in vectors if i != 20)
+    assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"])] == [i for _, i in near[:5]]
+
+
 def test_token_archive_keeps_document_order(spark, tmp_path):
     import os
 
