@@ -2,7 +2,8 @@
 
 A neighbour of a neighbour is likely a neighbour. Starting from neighbours
 within blocks of similar projections, every round lets all vectors around a node
-meet, keeps each one's nearest, and stores the better graph. Queries then walk
+meet, keeps each one's nearest, and stores the better graph, until hardly any
+link changes. Queries then walk
 the graph: from a start node they look at the neighbours of the nearest nodes
 found so far until none of those is left to expand.
 
@@ -118,18 +119,18 @@ def _block_links(nodes: DataFrame, count: int, dim: int, k: int, seed: int, bloc
     return ordered.select("node", "vector").mapInArrow(near, LINKS)
 
 
-def _meetings(graph: DataFrame, nodes: DataFrame, count: int, k: int) -> DataFrame:
+def _meetings(graph: DataFrame, nodes: DataFrame, count: int, k: int, turn: int) -> DataFrame:
     """Links between vectors that meet around a common neighbour.
 
     Around each node stand its neighbours and those it is a neighbour of, in
-    random order; each meets the next 2 k. A hub's many vectors thus cost no
+    random order, another in each `turn`; each meets the next 2 k. A hub's many vectors thus cost no
     more than their number, and `slot` spreads them over tasks. A node with
     fewer than k neighbours takes any.
     """
     full = graph.groupBy("node").agg(F.max("d").alias("worst"), F.count("*").alias("n")).filter(F.col("n") >= k)
     worst = F.coalesce("worst", F.lit(float("inf")).cast("float")).alias("worst")
     both = graph.select("node", "other").unionByName(graph.select(F.col("other").alias("node"), F.col("node").alias("other")))
-    slot = F.pmod(F.xxhash64("node", "other"), F.lit(8 * k))
+    slot = F.pmod(F.xxhash64("node", "other", F.lit(turn)), F.lit(8 * k))
     carried = nodes.join(full, "node", "left").select(F.col("node").alias("other"), "vector", worst)
     around = both.distinct().join(carried, "other").withColumn("slot", slot)
 
@@ -163,24 +164,35 @@ def _meetings(graph: DataFrame, nodes: DataFrame, count: int, k: int) -> DataFra
 
 
 def _best(links: DataFrame, k: int) -> DataFrame:
-    near = F.slice(F.array_sort(F.collect_set(F.struct("d", "other"))), 1, k)
-    return links.groupBy("node").agg(near.alias("near")).select("node", F.explode("near").alias("n")).select("node", "n.other", "n.d")
+    """Each node's k nearest of `links` (node, other, d, fresh); a link that is
+    there twice is as old as its older copy."""
+    once = links.groupBy("node", "other").agg(F.min("d").alias("d"), F.min("fresh").alias("fresh"))
+    near = F.slice(F.array_sort(F.collect_list(F.struct("d", "other", "fresh"))), 1, k)
+    best = once.groupBy("node").agg(near.alias("near")).select("node", F.explode("near").alias("n"))
+    return best.select("node", "n.other", "n.d", "n.fresh")
 
 
-def neighbour_graph(nodes: DataFrame, k: int = 24, rounds: int = 3, projections: int = 4) -> DataFrame:
+def neighbour_graph(nodes: DataFrame, k: int = 24, projections: int = 4, still: float = 0.001) -> DataFrame:
     """(node, other, d): about the `k` nearest neighbours of every node of
-    `nodes` (node, vector; one dimension for all)."""
+    `nodes` (node, vector; one dimension for all).
+
+    Rounds go on until one replaces at most a share `still` of all links.
+    """
     count, dim = nodes.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
     links = [_block_links(nodes, count, dim, k, seed) for seed in range(projections)]
     for other in links[1:]:
         links[0] = links[0].unionByName(other)
-    graph = stored(_best(links[0], k), "graph")
-    for _ in range(rounds):
-        graph = stored(_best(graph.unionByName(_meetings(graph, nodes, count, k)), k), "graph")
-    return graph
+    graph, turn = stored(_best(links[0].withColumn("fresh", F.lit(True)), k), "graph"), 0
+    while True:
+        old = graph.withColumn("fresh", F.lit(False))
+        met = _meetings(graph, nodes, count, k, turn).withColumn("fresh", F.lit(True))
+        graph, turn = stored(_best(old.unionByName(met), k), "graph"), turn + 1
+        size, fresh = graph.agg(F.count("*"), F.count_if("fresh")).first()
+        if fresh <= still * size:
+            return graph.drop("fresh")
 
 
-def search_graph(queries: DataFrame, nodes: DataFrame, graph: DataFrame, beam: int = 160, most_steps: int = 20) -> DataFrame:
+def search_graph(queries: DataFrame, nodes: DataFrame, graph: DataFrame, beam: int = 160) -> DataFrame:
     """Greedy search for `queries` (query, vector, start: a node to begin at).
 
     Returns (query, node, d) for the `beam` nearest nodes met. Every step looks
@@ -197,15 +209,14 @@ def search_graph(queries: DataFrame, nodes: DataFrame, graph: DataFrame, beam: i
 
     found = stored(measured(queries.select("query", F.col("start").alias("node"))), "beam")
     nearest = Window.partitionBy("query").orderBy("d", "node")
-    for _ in range(most_steps):
+    while True:
         reached = found.filter("open").join(ways, "node").select("query", F.col("other").alias("node")).distinct()
         new = measured(reached.join(found, ["query", "node"], "left_anti"))
         merged = found.withColumn("open", F.lit(False)).unionByName(new)
         merged = merged.withColumn("place", F.row_number().over(nearest)).filter(F.col("place") <= beam).drop("place")
         found = stored(merged, "beam")
         if not found.filter("open").limit(1).count():
-            break
-    return found.select("query", "node", "d")
+            return found.select("query", "node", "d")
 
 
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:

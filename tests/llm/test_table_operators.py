@@ -66,6 +66,14 @@ def test_neighbours_do_not_depend_on_the_number_of_partitions(spark):
     assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"])] == [i for _, i in near[:5]]
 
 
+def test_search_walks_as_far_as_the_graph_leads(spark):
+    nodes = spark.createDataFrame([(i, [float(i)]) for i in range(24)], "node long, vector array<float>")
+    graph = spark.createDataFrame([(i, i + 1, 1.0) for i in range(23)], "node long, other long, d float")
+    queries = spark.createDataFrame([(1, [23.0], 0)], "query long, vector array<float>, start long")
+    found = neighbours.search_graph(queries, nodes, graph, beam=2).collect()
+    assert {r.node for r in found} == {22, 23}
+
+
 def test_token_archive_keeps_document_order(spark, tmp_path):
     import os
 
