@@ -8,8 +8,10 @@ cut where the sequence is full and its rest waits on. So related texts share a
 context and no sequence is padded. A shard's last tokens form sequences of
 power-of-two lengths.
 
-Token document frequencies are counted over all documents. Shards are slices of
-the stored table of bounded size, so packing needs no shuffle of texts.
+Token document frequencies are counted over all documents. Before packing, all
+documents are sorted by the highest-scoring terms of what waits of them, and
+shards are slices of that order: related texts of the whole corpus meet in one
+shard, and a term that very many share spans several.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ from starload.llm.components import stored
 from starload.llm.pieces import ByteBpe, gather, owners, text_slices
 
 K1, B = 1.2, 0.75
+SHARD_DOCS, SHARD_BYTES = 5000, 32 << 20  # a partition has about so many documents or bytes of ids at least
 QUERY_TERMS = 16
 PIECES = "doc_id {0}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -75,6 +78,26 @@ def tokenise(docs: DataFrame, tokenizer_file: str, end_id: int, doc_id: str = "d
     return rows.mapInArrow(encode, f"doc_id {kind}, ids binary, df array<int>")
 
 
+def lexical_keys(offsets: np.ndarray, ids: np.ndarray, df: np.ndarray, idf: np.ndarray, window: int) -> np.ndarray:
+    """One number for each text that sorts by the two highest-scoring terms of
+    its last, incomplete window. Terms of one document alone relate no texts."""
+    rest = np.diff(offsets) % window
+    size = np.uint64(len(idf))
+    flat = gather(offsets[1:] - rest, rest, ids)
+    pairs = np.sort(np.repeat(np.arange(len(rest)), rest).astype(np.uint64) * size + flat)
+    first = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1])[: len(pairs)])
+    count = np.diff(np.append(first, len(pairs)))
+    text, term = (pairs[first] // size).astype(np.int64), (pairs[first] % size).astype(np.int64)
+    score = np.where(df[term] > 1, idf[term] * count * (K1 + 1) / (count + K1), 0)
+    ranked = (score * (1 << 20)).astype(np.int64) << 32 | term
+    keys, begin = np.zeros(len(rest), np.int64), np.flatnonzero(np.append(True, text[1:] != text[:-1])[: len(text)])
+    for _ in range(2 if len(begin) else 0):
+        best = np.maximum.reduceat(ranked, begin)
+        keys[text[begin]] = keys[text[begin]] << 31 | best & 0x7FFFFFFF
+        ranked[ranked == np.repeat(best, np.diff(np.append(begin, len(text))))] = 0
+    return keys
+
+
 class Shard:
     """BM25 over the waiting pieces of one shard."""
 
@@ -150,6 +173,12 @@ def fill_windows(offsets: np.ndarray, ids: np.ndarray, idf: np.ndarray, window:
     return out
 
 
+def _token_ids(data: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(offsets, ids) of a column of little-endian 32-bit ids."""
+    offsets = np.concatenate(([0], np.cumsum(pc.binary_length(data).to_numpy(zero_copy_only=False).astype(np.int64)))) // 4
+    return offsets, np.frombuffer(b"".join(data.to_pylist()), "<u4")
+
+
 def pack(tokens: DataFrame, window: int = 2048) -> DataFrame:
     """Pieces of sequences of at most `window` tokens from the stored table
     `tokens` of `tokenise` (see PIECES for the columns).
@@ -160,15 +189,18 @@ def pack(tokens: DataFrame, window: int = 2048) -> DataFrame:
     counts = tokens.filter("df is not null").select(F.posexplode("df").alias("token", "n")).groupBy("token").agg(F.sum("n").alias("n"))
     df = counts.toPandas().set_index("token").n.sort_index().to_numpy()  # one number for each token of the vocabulary
     rows = tokens.filter("ids is not null").select("doc_id", "ids")
-    idf = np.log1p((rows.count() - df + 0.5) / (df + 0.5)).astype(np.float32)
+    n, size = rows.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("ids").cast("long")), F.lit(0))).first()
+    idf = np.log1p((n - df + 0.5) / (df + 0.5)).astype(np.float32)
     schema = PIECES.format(tokens.schema["doc_id"].dataType.simpleString())
 
+    @F.arrow_udf("long")
+    def key(ids: pa.Array) -> pa.Array:
+        return pa.array(lexical_keys(*_token_ids(ids), df, idf, window))
+
     def arrange(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequences = TaskContext.get().partitionId() << 40
         for batch in batches:
-            data = batch.column("ids")
-            offsets = np.concatenate(([0], np.cumsum(pc.binary_length(data).to_numpy(zero_copy_only=False).astype(np.int64)))) // 4
-            ids = np.frombuffer(b"".join(data.to_pylist()), "<u4")
+            offsets, ids = _token_ids(batch.column("ids"))
             placed = np.array(fill_windows(offsets, ids, idf, window), np.int64).reshape(-1, 4)
             placed = placed[np.argsort(placed[:, 3], kind="stable")]
             text, start, length, sequence = placed.T
@@ -185,7 +217,12 @@ def pack(tokens: DataFrame, window: int = 2048) -> DataFrame:
             )
             sequences += int(sequence[-1]) + 1 if len(sequence) else 0
 
-    return rows.mapInArrow(arrange, schema)
+    parts = int(tokens.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(1, min(parts, max(n // SHARD_DOCS, size // SHARD_BYTES)))
+    order = ["key", "salt"]  # the salt divides documents with equal keys
+    keyed = rows.withColumn("key", key("ids")).withColumn("salt", F.xxhash64("doc_id", "ids"))
+    ordered = keyed.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    return ordered.select("doc_id", "ids").mapInArrow(arrange, schema)
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 1, window: int = 2048) -> DataFrame:

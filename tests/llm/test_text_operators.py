@@ -81,6 +81,25 @@ def test_every_token_is_packed_once(lengths):
         assert sum(p[2] for p in group) in (1, 2, 4, 8, 16)
 
 
+def test_related_texts_share_sequences_wherever_they_are_stored(spark):
+    import os
+
+    topics = ["volcano lava magma", "violin cello orchestra", "goalkeeper penalty football", "enzyme protein molecule"]
+    docs = spark.createDataFrame([(i, f"{topics[i % 4]} " * 10) for i in range(80)], "doc_id long, text string")
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "20")  # small shards
+    try:
+        pieces = packing.pack_documents(docs, file, window=128).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert sum(p.length for p in pieces) == sum({p.doc_id: p.doc_tokens for p in pieces}.values())
+    shards = {}
+    for p in pieces:
+        shards.setdefault(p.sequence_id, set()).add(p.doc_id % 4)
+    assert all(len(found) == 1 for found in shards.values())
+
+
 def test_fingerprint_is_the_majority_of_shingle_hashes():
     rows = ["", "One two", "a b c D e f g h"]
     for text, found in zip(rows, simhash.fingerprints(pa.array(rows, pa.large_string()), 4).tolist(), strict=True):
