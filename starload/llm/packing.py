@@ -195,7 +195,8 @@ def pack(tokens: DataFrame, window: int = 2048) -> DataFrame:
 
     @F.arrow_udf("long")
     def key(ids: pa.Array) -> pa.Array:
-        return pa.array(lexical_keys(*_token_ids(ids), df, idf, window))
+        slices = (ids.slice(at, 256) for at in range(0, len(ids), 256))  # bounds what a task holds
+        return pa.array(np.concatenate([np.zeros(0, np.int64), *(lexical_keys(*_token_ids(s), df, idf, window) for s in slices)]))
 
     def arrange(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequences = TaskContext.get().partitionId() << 40
