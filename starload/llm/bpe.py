@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.llm.pieces import gather, text_slices, words_of
+from starload.llm.pieces import WordMemory, gather, text_slices, words_of
 
 NEVER = np.iinfo(np.int64).max
 END = "\n"  # ends a word in the search text; the byte alphabet has no line feed
@@ -147,12 +147,16 @@ class MergeRules:
         return np.bincount(word, minlength=len(words)), tokens[order]
 
 
+# The empty word, and characters that are or may count as white space inside a word.
+WIDE_SPACE = r"^$|[\x1c-\x1f\x{85}\x{180e}\x{200b}\x{feff}\p{Z}]"
+
+
 class WordBpe:
     """Encodes and decodes whole texts by a tokenizer file whose tokens never
     cross white space. `remember` bounds the distinct words kept from one batch
     to the next."""
 
-    def __init__(self, path: str, remember: int = 2_000_000):
+    def __init__(self, path: str, remember: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -162,31 +166,23 @@ class WordBpe:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         size = self.tokenizer.get_vocab_size()
         self.names = pa.array([self.tokenizer.id_to_token(i) or "" for i in range(size)], pa.string())
-        self.remember = remember
-        self.forget()
-
-    def forget(self) -> None:
-        self.known = pa.array([], pa.large_string())
-        self.lengths, self.flat = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.memory = WordMemory(self._encode_new, remember)
 
     def _pieces(self, words: list[str]) -> tuple[list[int], list[str]]:
         """(word, piece): normalised words, cut by the tokenizer's pattern and
         written in its byte alphabet."""
         line = self.tokenizer.normalizer.normalize_str(" ".join(words))
         spaces = np.flatnonzero(np.frombuffer(line.encode("utf-32-le"), "<u4") == 32)
-        if len(spaces) != len(words) - 1:  # other white space inside words
-            if len(words) == 1:
-                found = self.tokenizer.pre_tokenizer.pre_tokenize_str(line)
-                return [0] * len(found), [p for p, _ in found]
-            half = len(words) // 2
-            (a, x), (b, y) = self._pieces(words[:half]), self._pieces(words[half:])
-            return a + [half + i for i in b], x + y
         found = self.tokenizer.pre_tokenizer.pre_tokenize_str(line)
         starts = np.fromiter((s for _, (s, _) in found), np.int64, len(found))
         return np.searchsorted(spaces, starts).tolist(), [p for p, _ in found]
 
     def _encode_new(self, new: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, marked = new.to_pylist(), np.zeros(len(new), bool)
+        """Lengths and ids of words. Empty words and those that hold wide spaces or
+        strings of special tokens are not one word to the library, which
+        encodes them itself."""
+        words = new.to_pylist()
+        marked = pc.match_substring_regex(new, WIDE_SPACE).to_numpy(zero_copy_only=False)
         for token in self.special:
             marked |= pc.match_substring(new, token).to_numpy(zero_copy_only=False)
         owner, pieces = [], []
@@ -197,26 +193,19 @@ class WordBpe:
             pieces += found
         lengths, ids = self.rules.encode(pieces) if pieces else (np.zeros(0, np.int64), np.zeros(0, np.int64))
         word = np.repeat(np.array(owner, np.int64), lengths)
-        for i in np.flatnonzero(marked).tolist():  # strings of special tokens are found before all else
-            own = self.tokenizer.encode(words[i], add_special_tokens=False).ids
-            keep = word != i
-            word, ids = np.append(word[keep], [i] * len(own)), np.append(ids[keep], own)
-        return np.bincount(word.astype(np.int64), minlength=len(words)), ids[np.argsort(word, kind="stable")].astype(np.int64)
+        whole = np.flatnonzero(marked)
+        found = self.tokenizer.encode_batch_fast([words[i] for i in whole], add_special_tokens=False)
+        keep = ~marked[word]
+        word = np.concatenate((word[keep], np.repeat(whole, [len(e.ids) for e in found]))).astype(np.int64)
+        ids = np.concatenate((ids[keep], *(e.ids for e in found))).astype(np.int64)
+        return np.bincount(word, minlength=len(words)), ids[np.argsort(word, kind="stable")]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(offsets, ids): text i has ``ids[offsets[i]:offsets[i + 1]]``."""
         offsets, codes, words = words_of(texts)
-        new = words.filter(pc.is_null(pc.index_in(words, value_set=self.known)))
-        if len(self.known) + len(new) > self.remember:
-            self.forget()
-            new = words
-        if len(new):
-            lengths, flat = self._encode_new(new)
-            self.known = pa.concat_arrays([self.known, new])
-            self.lengths, self.flat = np.append(self.lengths, lengths), np.append(self.flat, flat)
-        at = pc.index_in(words, value_set=self.known).to_numpy()[codes]
-        ids = gather((np.cumsum(self.lengths) - self.lengths)[at], self.lengths[at], self.flat)
-        return np.concatenate(([0], np.cumsum(self.lengths[at])))[offsets].astype(np.int64), ids
+        starts, lengths, flat = self.memory.ids(words)
+        ids = gather(starts[codes], lengths[codes], flat).astype(np.int64)
+        return np.concatenate(([0], np.cumsum(lengths[codes])))[offsets].astype(np.int64), ids
 
     def decode(self, offsets: np.ndarray, ids: np.ndarray) -> pa.Array:
         """Texts of token ids: the tokens' names joined by single spaces."""

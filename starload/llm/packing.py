@@ -26,6 +26,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from starload.llm.components import stored
 from starload.llm.pieces import ByteBpe, gather, owners, text_slices
@@ -33,6 +34,7 @@ from starload.llm.pieces import ByteBpe, gather, owners, text_slices
 K1, B = 1.2, 0.75
 SHARD_DOCS, SHARD_BYTES = 5000, 32 << 20  # a partition has about so many documents or bytes of ids at least
 QUERY_TERMS = 16
+SLICE_BYTES = 4 << 20  # text that a task tokenises at once
 PIECES = "doc_id {0}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
@@ -45,14 +47,16 @@ def tokenizer(path: str) -> ByteBpe:
 def tokenise(docs: DataFrame, tokenizer_file: str, end_id: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, ids, df): token ids of every document as little-endian 16- or
     32-bit integers with `end_id` appended. Rows with null ids hold, for one
-    batch each, the number of its documents that have each token (df)."""
+    task each, the number of its documents that have each token (df)."""
+    id_type = to_arrow_type(docs.schema[doc_id].dataType)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = tokenizer(tokenizer_file)
         size = max(bpe.tokenizer.get_vocab_size(), end_id + 1)
+        df, columns = np.zeros(size, np.int64), ["doc_id", "ids", "df"]
         for batch in batches:
             at = 0
-            for part in text_slices(batch.column("text")):
+            for part in text_slices(batch.column("text"), SLICE_BYTES):
                 names = batch.column("doc_id").slice(at, len(part))
                 at += len(part)
                 if not len(names):
@@ -60,22 +64,18 @@ def tokenise(docs: DataFrame, tokenizer_file: str, end_id: int, doc_id: str = "d
                 offsets, ids = bpe.encode(part, end_id)
                 seen = np.sort(owners(offsets).astype(np.uint64) * np.uint64(size) + ids)
                 seen = seen[np.append(True, seen[1:] != seen[:-1])] % np.uint64(size)
-                df = np.bincount(seen.astype(np.int64), minlength=size).astype(np.int32)
+                df += np.bincount(seen.astype(np.int64), minlength=size)
                 data = pa.LargeBinaryArray.from_buffers(
                     pa.large_binary(), len(part), [None, pa.py_buffer(offsets * 4), pa.py_buffer(ids.astype("<u4"))]
                 )
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.concat_arrays([names, pa.nulls(1, names.type)]),
-                        pa.concat_arrays([data.cast(pa.binary()), pa.nulls(1, pa.binary())]),
-                        pa.array([None] * len(part) + [df], pa.list_(pa.int32())),
-                    ],
-                    ["doc_id", "ids", "df"],
-                )
+                counts = pa.nulls(len(part), pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([names, data.cast(pa.binary()), counts], columns)
+        counts = pa.array([df], pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([pa.nulls(1, id_type), pa.nulls(1, pa.binary()), counts], columns)
 
     kind = docs.schema[doc_id].dataType.simpleString()
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    return rows.mapInArrow(encode, f"doc_id {kind}, ids binary, df array<int>")
+    return rows.mapInArrow(encode, f"doc_id {kind}, ids binary, df array<long>")
 
 
 def lexical_keys(offsets: np.ndarray, ids: np.ndarray, df: np.ndarray, idf: np.ndarray, window: int) -> np.ndarray:
@@ -129,6 +129,14 @@ def next_length(total: int, window: int) -> int:
     return window if total >= window else 1 << max(0, total.bit_length() - 1)
 
 
+def best_free(score: np.ndarray, free: np.ndarray, n: int = 64) -> list[int]:
+    """The next `n` unused pieces, best first."""
+    score = np.where(free, score, -1.0)
+    near = np.argpartition(-score, min(n, len(score) - 1))[:n]
+    near = near[free[near]]
+    return near[np.lexsort((near, -score[near]))].tolist()
+
+
 def fill_windows(offsets: np.ndarray, ids: np.ndarray, idf: np.ndarray, window: int) -> list[tuple[int, int, int, int]]:
     """Arrange all tokens of the texts ``ids[offsets[i]:offsets[i + 1]]``.
 
@@ -152,23 +160,23 @@ def fill_windows(offsets: np.ndarray, ids: np.ndarray, idf: np.ndarray, window:
         total = int(rest.sum())
         free, room = np.ones(len(waiting), bool), next_length(total, window)
         for seed in np.argsort(-rest, kind="stable").tolist():  # long pieces first
+            score = None
             while free[seed]:
-                order, k = [seed], 0
-                if rest[seed] < room:
-                    score = np.where(free, shard.scores_for(seed, len(waiting)), -1.0)
-                    score[seed] = -1.0
-                    near = np.argpartition(-score, min(64, len(score) - 1))[:64]
-                    near = near[score[near] >= 0]
-                    order += near[np.lexsort((near, -score[near]))].tolist()
-                while room and k < len(order):
-                    piece = order[k]
-                    take = min(room, int(rest[piece]))
-                    out.append((int(waiting[piece]), int(begin[piece]), take, sequence))
-                    begin[piece] += take
-                    rest[piece] -= take
-                    free[piece] = rest[piece] > 0
-                    room, total, k = room - take, total - take, k + 1
-                if room == 0:
+                near = [seed]
+                while room and near:
+                    for piece in near:
+                        take = min(room, int(rest[piece]))
+                        out.append((int(waiting[piece]), int(begin[piece]), take, sequence))
+                        begin[piece] += take
+                        rest[piece] -= take
+                        free[piece] = rest[piece] > 0
+                        room, total = room - take, total - take
+                        if not room:
+                            break
+                    if room:
+                        score = shard.scores_for(seed, len(waiting)) if score is None else score
+                        near = best_free(score, free)
+                if not room:
                     sequence, room = sequence + 1, next_length(total, window)
     return out
 

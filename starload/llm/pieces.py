@@ -8,11 +8,12 @@ longest text, never its number of rows.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 BATCH_BYTES = 8 << 20
 
@@ -62,32 +63,82 @@ def gather(starts: np.ndarray, lengths: np.ndarray, flat: np.ndarray) -> np.ndar
     return flat[np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)]
 
 
+class WordMemory:
+    """Token ids of the words met so far, kept from batch to batch.
+
+    A word is found by its 64-bit digest and then compared itself, so a clash of
+    digests is only a word that is encoded again. At most `most` words are kept;
+    what is forgotten is encoded anew, so results never depend on it.
+    """
+
+    def __init__(self, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], most: int = 1_000_000):
+        self.encode, self.most = encode, most
+        self.forget()
+
+    def forget(self) -> None:
+        self.digests, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self.words = pa.array([], pa.large_string())
+        self.lengths, self.flat = np.zeros(0, np.int32), np.zeros(0, np.uint32)
+
+    def ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(starts, lengths, flat): word i has ``flat[starts[i]:starts[i] + lengths[i]]``.
+        `words` are distinct."""
+        digest = np.fromiter(map(xxhash.xxh3_64_intdigest, words.cast(pa.large_binary()).to_pylist()), np.uint64, len(words))
+        at = np.searchsorted(self.digests, digest)
+        likely = np.flatnonzero(np.append(self.digests, np.uint64(0))[at] == digest)
+        likely = likely[at[likely] < len(self.digests)]
+        places = self.places[at[likely]]
+        same = pc.equal(self.words.take(pa.array(places)), words.take(pa.array(likely))).to_numpy(zero_copy_only=False)
+        found = np.full(len(words), -1, np.int64)
+        found[likely[same]] = places[same]
+        new = np.flatnonzero(found < 0)
+        if len(self.words) and len(self.words) + len(new) > self.most:
+            self.forget()
+            return self.ids(words)
+        if len(new):
+            missing = words.take(pa.array(new))
+            lengths, flat = self.encode(missing)
+            found[new] = len(self.words) + np.arange(len(new))
+            digests, places = np.append(self.digests, digest[new]), np.append(self.places, found[new].astype(np.int32))
+            order = np.argsort(digests, kind="stable")
+            self.digests, self.places = digests[order], places[order]
+            self.words = pa.concat_arrays([self.words, missing])
+            self.lengths = np.append(self.lengths, lengths.astype(np.int32))
+            self.flat = np.append(self.flat, flat.astype(np.uint32))
+        ends = np.cumsum(self.lengths, dtype=np.int64)
+        return (ends - self.lengths)[found], self.lengths[found].astype(np.int64), self.flat
+
+
 class ByteBpe:
     """Token ids of whole texts by a byte-level tokenizer file.
 
     The tokenizer's pattern always ends a piece before a single space that
     follows a word, so distinct words are encoded once with the tokenizers
     library and their ids are gathered. Texts with runs of spaces or strings of
-    special tokens are encoded as they are. `remember` bounds the distinct
-    words kept from one batch to the next; it never changes a result.
+    special tokens are encoded as they are. With `plain`, strings of special
+    tokens are ordinary text. `remember` bounds the distinct words kept from one
+    batch to the next; it never changes a result.
     """
 
-    def __init__(self, path: str, remember: int = 2_000_000):
+    def __init__(self, path: str, remember: int = 1_000_000, plain: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.tokenizer.encode_special_tokens = plain
+        self.special = [] if plain else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         size = self.tokenizer.get_vocab_size()
         tokens = [self.tokenizer.id_to_token(i) or "" for i in range(size)]
         self.spaced = np.array([t.startswith("\u0120") for t in tokens])  # the byte map's space
-        self.remember = remember
-        self.known = pa.array([], pa.large_string())
-        self.lengths, self.flat = np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        self.memory = WordMemory(self._spaced_words, remember)
 
     def _each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Lengths and ids of texts encoded one by one."""
-        found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        """Lengths and ids of texts encoded one by one, a few at a time: the
+        library's results are many times larger than the ids."""
+        found = []
+        for i in range(0, len(texts), 32):
+            encoded = self.tokenizer.encode_batch_fast(texts[i : i + 32], add_special_tokens=False)
+            found += [np.array(e.ids, np.uint32) for e in encoded]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         return lengths, np.concatenate([*found, np.zeros(0, np.uint32)])
 
@@ -108,20 +159,6 @@ class ByteBpe:
             lengths = np.insert(lengths, blank, own)
         return lengths, flat
 
-    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """(starts in `flat`, lengths) of distinct words, remembered or new."""
-        at = pc.index_in(words, value_set=self.known)
-        if len(self.known) + at.null_count > self.remember and len(self.known):
-            self.known, self.lengths, self.flat = self.known.slice(0, 0), self.lengths[:0], self.flat[:0]
-            return self._encode_words(words)
-        new = words.filter(pc.is_null(at))
-        place = pc.fill_null(at, -1).to_numpy().astype(np.int64)
-        place[place < 0] = len(self.known) + np.arange(len(new))
-        lengths, flat = self._spaced_words(new)
-        self.known = pa.concat_arrays([self.known, new])
-        self.lengths, self.flat = np.append(self.lengths, lengths), np.append(self.flat, flat)
-        return (np.cumsum(self.lengths) - self.lengths)[place], self.lengths[place]
-
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """(offsets, ids): text i has ``ids[offsets[i]:offsets[i + 1]]``, with
         `end_id` appended if given."""
@@ -134,16 +171,16 @@ class ByteBpe:
         offsets = offsets - offsets[0]
         encoded = pc.dictionary_encode(lists.flatten())
         codes, words = encoded.indices.to_numpy().astype(np.int64), encoded.dictionary
-        starts, lengths = self._encode_words(words)
+        starts, lengths, known = self.memory.ids(words)
         # After the words follow what each text begins with (or all of it), and the end id.
         first = words.take(pa.array(codes[offsets[:-1]]))
         own, flat = self._each(pc.if_else(whole, texts, first).to_pylist())
-        starts = np.concatenate((starts, len(self.flat) + np.cumsum(own) - own, [len(self.flat) + len(flat)]))
+        starts = np.concatenate((starts, len(known) + np.cumsum(own) - own, [len(known) + len(flat)]))
         lengths = np.concatenate((lengths, own, [1]))
         codes[offsets[:-1]] = len(words) + np.arange(n)
         if end_id is not None:
             codes = np.insert(codes, offsets[1:], len(words) + n)
             offsets = offsets + np.arange(n + 1)
         of_piece = lengths[codes]
-        ids = gather(starts[codes], of_piece, np.concatenate((self.flat, flat, [end_id or 0])).astype(np.uint32))
+        ids = gather(starts[codes], of_piece, np.concatenate((known, flat, [end_id or 0])).astype(np.uint32))
         return np.concatenate(([0], np.cumsum(of_piece)))[offsets], ids

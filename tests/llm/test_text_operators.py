@@ -59,6 +59,19 @@ def test_speculative_bpe_equals_the_library():
         assert decoded[i] == own.tokenizer.decode(expected, skip_special_tokens=False)
 
 
+def test_wide_spaces_do_not_shift_words():
+    own = bpe.WordBpe(tokenizer_file("word_bpe_49k.json"), remember=500)
+    pick = random.Random(7)
+    marks = "\xa0\u2003\u3000\x85\u200b\u2028\u1680\ufeff\x1c"
+    rows = ["one \xa0 two three a\xa0b two"]
+    rows += ["".join(pick.choice("abé12'. \n" + marks) for _ in range(pick.randrange(40))) for _ in range(5000)]
+    for first in range(0, len(rows), 700):
+        part = rows[first : first + 700]
+        offsets, ids = own.encode(pa.array(part, pa.large_string()))
+        for i, text in enumerate(part):
+            assert ids[offsets[i] : offsets[i + 1]].tolist() == own.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("n", [0, 1, 8, 5000])
 def test_wavelet_matrix_answers_like_an_array(n):
     symbols = np.random.default_rng(n).integers(0, 300, n)
