@@ -231,7 +231,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFr
     graph = neighbour_graph(nodes)
     asked = vectors.filter(is_query).select(F.col("vec_id").alias("query"), "vector").distinct()
     queries = stored(asked.join(nodes.select("vector", F.col("node").alias("start")), "vector"), "queries")
-    found = search_graph(queries, nodes, graph).join(nodes.select("node", "ids"), "node")
+    found = search_graph(queries, nodes, graph, max(160, 4 * k)).join(nodes.select("node", "ids"), "node")
     rows = found.select("query", F.explode("ids").alias("vec_id"), "d").filter("vec_id <> query")
     rank = F.row_number().over(Window.partitionBy("query").orderBy("d", "vec_id"))
     ranked = rows.withColumn("rank", rank).filter(F.col("rank") <= k)

@@ -95,7 +95,8 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000) -> pd.Data
     At most `max_rows` labelled ids are used, those that hash lowest, so the
     sample, its broadcast and the one task that fits it stay bounded. Rows
     without a label are left out; contradicting labels count as toxic. Without
-    rows the model is empty and every score is 0.5.
+    rows the model is empty and every score is 0.5. The same rows in any order
+    give the same model.
     """
     known = labels.filter("doc_id is not null and toxic is not null")
     known = known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
@@ -119,7 +120,8 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000) -> pd.Data
             ["feature", "weight"],
         )
 
-    return sample.repartition(1).mapInArrow(fit, "feature long, weight double").toPandas()
+    ordered = sample.repartition(1).sortWithinPartitions(F.xxhash64("text"), "text", "label")
+    return ordered.mapInArrow(fit, "feature long, weight double").toPandas()
 
 
 def toxicity_score(text: Column | str, model: pd.DataFrame) -> Column:

@@ -40,19 +40,18 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return found
 
 
-def with_templates(urls: DataFrame, levels: int = 6, min_count: int = 20, min_z: float = 3.0) -> DataFrame:
+def with_templates(urls: DataFrame, min_count: int = 20, min_z: float = 3.0) -> DataFrame:
     """Adds `template` to `urls` (host, path, blocked int or null).
 
     A segment is kept if at least `min_count` URLs have it and its blocked share
-    differs from its siblings' by `min_z` standard errors. What lies below
-    `levels` segments is one wildcard.
+    differs from its siblings' by `min_z` standard errors. Templates go down as
+    long as `min_count` URLs share one; every segment below is a wildcard.
     """
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
     rows = stored(urls.withColumn("segments", segments).withColumn("template", F.lit("")), "urls")
-    depth = rows.agg(F.coalesce(F.max(F.size("segments")), F.lit(0))).first()[0]
-    for level in range(min(levels, depth)):
+    at, level = ["host", "template"], 0
+    while rows.filter(F.size("segments") > level).groupBy(*at).count().filter(F.col("count") >= min_count).limit(1).count():
         rows = rows.withColumn("segment", F.get("segments", F.lit(level)))
-        at = ["host", "template"]
         branches = rows.filter("segment is not null").groupBy(*at, "segment").agg(
             F.count("*").alias("n"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("bad")
         )
@@ -65,8 +64,8 @@ def with_templates(urls: DataFrame, levels: int = 6, min_count: int = 20, min_z:
         named = rows.join(own.select(*at, "segment", F.lit(True).alias("kept")), [*at, "segment"], "left")
         step = F.when(F.col("segment").isNull(), "").when(F.col("kept"), F.concat(F.lit("/"), "segment")).otherwise("/*")
         rows = named.withColumn("template", F.concat("template", step)).drop("segment", "kept")
-        rows = stored(rows, "templates")
-    deeper = F.when(F.size("segments") > levels, "/**").otherwise("")
+        rows, level = stored(rows, "templates"), level + 1
+    deeper = F.repeat(F.lit("/*"), F.greatest(F.size("segments") - level, F.lit(0)))
     return rows.withColumn("template", F.concat("template", deeper)).drop("segments")
 
 

@@ -47,6 +47,8 @@ class WaveletMatrix:
 
     @classmethod
     def build(cls, symbols: np.ndarray, planes: int) -> WaveletMatrix:
+        if len(symbols) and int(symbols.max()) >> planes:
+            raise ValueError(f"symbol {symbols.max()} does not fit {planes} bit planes")
         symbols = symbols.astype(np.uint16 if planes <= 16 else np.uint32)
         out = []
         for plane in range(planes - 1, -1, -1):
@@ -130,15 +132,17 @@ class WaveletMatrix:
         return cls(n, bits), body[: 4 * docs].view("<u4").astype(np.int64)
 
 
-def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, planes: int = 16) -> None:
+def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
     """Encode `docs` (doc_id, text) and write the archive to a new folder.
 
     Null texts are empty and have the end id alone. Null ids come first;
-    repeated ids stay next to each other, ordered by text.
+    repeated ids stay next to each other, ordered by text. There are as many
+    bit planes as the largest id needs.
     """
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe, part, number = tokenizer(tokenizer_file), TaskContext.get().partitionId(), 0
+        bpe, part, before = tokenizer(tokenizer_file), TaskContext.get().partitionId(), 0
+        planes = max(bpe.tokenizer.get_vocab_size() - 1, end_id).bit_length()
         for batch in batches:
             at = 0
             for texts in text_slices(batch.column("text")):
@@ -149,16 +153,16 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, p
                 offsets, ids = bpe.encode(texts, end_id)
                 file = WaveletMatrix.build(ids, planes).to_bytes(np.diff(offsets))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([x], t) for x, t in ((part, pa.int32()), (number, pa.int32()), (len(ids), pa.int64()))]
+                    [pa.array([x], t) for x, t in ((part, pa.int32()), (before, pa.int64()), (len(ids), pa.int64()))]
                     + [pa.array([names.to_pylist()], pa.list_(names.type)), pa.array([file], pa.binary())],
-                    ["part", "number", "n_tokens", "doc_ids", "file"],
+                    ["part", "before", "n_tokens", "doc_ids", "file"],
                 )
-                number += 1
+                before += len(ids)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select("doc_id", "text").repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
-    schema = f"part int, number int, n_tokens long, doc_ids array<{kind}>, file binary"
+    schema = f"part int, before long, n_tokens long, doc_ids array<{kind}>, file binary"
     rows.mapInArrow(shards, schema).write.option("compression", "none").parquet(path)
 
 
@@ -166,8 +170,9 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """(doc_id, start, ids) of an archive: `start` counts the ids of all
     documents before this one, `ids` are little-endian 32-bit integers."""
     files = spark.read.parquet(path)
-    order = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
-    starts = files.select("part", "number", F.coalesce(F.sum("n_tokens").over(order), F.lit(0)).alias("first"))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = files.groupBy("part").agg(F.sum("n_tokens").alias("n"))  # one row for each task that wrote
+    starts = parts.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -184,8 +189,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 )
 
     kind = files.schema["doc_ids"].dataType.elementType.simpleString()
-    # One small row per shard of many megabytes, so the starts fit every task.
-    return files.join(F.broadcast(starts), ["part", "number"]).select("doc_ids", "file", "first").mapInArrow(
+    first = (F.col("start") + F.col("before")).alias("first")
+    return files.join(F.broadcast(starts), "part").select("doc_ids", "file", first).mapInArrow(
         decode, f"doc_id {kind}, start long, ids binary"
     )
 

@@ -29,6 +29,15 @@ def test_url_rules_and_templates(spark):
     assert verdicts["http://c.org/es/2"][2:] == (None, "allow")
 
 
+def test_templates_go_as_deep_as_the_paths(spark):
+    deep = "/".join("abcdefgh")
+    urls = [("h", f"/{deep}/{'bad' if i % 2 else 'good'}/{i}", i % 2) for i in range(200)] + [("h", "/a/b", 0), ("i", f"/{deep}", 0)]
+    rows = url_filter.with_templates(spark.createDataFrame(urls, "host string, path string, blocked int")).collect()
+    found = {r.path: r.template for r in rows}
+    assert found[urls[1][1]] == "/*" * 8 + "/bad/*" and found[urls[0][1]] == "/*" * 8 + "/good/*"
+    assert sorted(r.template for r in rows if len(r.path) < 20) == ["/*" * 2, "/*" * 8]
+
+
 def test_best_path_of_a_reply_tree(spark):
     text = r"\### user: </turn> \\"
     rows = [(1, None, 1.0, "user", text), (2, 1, 5.0, "assistant", "left"), (3, 1, 1.0, "assistant", "right"), (4, 3, 9.0, None, None),

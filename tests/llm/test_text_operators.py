@@ -83,6 +83,11 @@ def test_wavelet_matrix_answers_like_an_array(n):
         assert matrix.locate(symbol).tolist() == np.flatnonzero(symbols == symbol).tolist()
 
 
+def test_symbols_must_fit_the_planes():
+    with pytest.raises(ValueError, match="70000"):
+        wavelet.WaveletMatrix.build(np.array([1, 70_000]), 16)
+
+
 @pytest.mark.parametrize("lengths", [[], [0], [1], [5, 5, 0, 40], [33, 7, 7, 100, 1, 2, 3]])
 def test_every_token_is_packed_once(lengths):
     offsets = np.concatenate(([0], np.cumsum(lengths))).astype(np.int64)
@@ -150,6 +155,8 @@ def test_toxicity_is_learned_from_text(spark):
     docs = spark.createDataFrame([(i, text(i % 4 == 0)) for i in range(400)] + [(400, None), (None, "")], "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)] + [(200, None)], "doc_id long, toxic int")
     model = toxicity.train(docs, labels)
+    again = toxicity.train(docs.orderBy("text").repartition(3), labels)
+    assert again.equals(model)
     left = {r.doc_id for r in toxicity.filter_toxic(docs, model).collect()}
     assert left == {i for i in range(400) if i % 4} | {400, None}
     assert toxicity.filter_toxic(docs, toxicity.train(docs, labels.limit(0))).count() == docs.count()
