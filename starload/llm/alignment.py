@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.llm.components import stored
-from starload.llm.pieces import ByteBpe, WordMemory, gather, owners, text_slices
+from starload.llm.pieces import ByteBpe, WordMemory, gather, owners, text_slices, values
 
 WORK = 1024  # token ends in each piece of a merge
 SLICE_BYTES = 2 << 20  # text whose tokens a task holds at once
@@ -108,7 +108,7 @@ def pieces(path: str) -> SpacedTokens:
     def words(new: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         # Many words are encoded as one text, but for those that don't begin where a space does.
         alone = pc.or_(pc.equal(new, ""), pc.match_substring(new, SPACE)).to_numpy(zero_copy_only=False)
-        plain = new.filter(pa.array(~alone)).to_pylist()
+        plain = values(new.filter(pa.array(~alone)))
         _, flat = whole([" ".join(plain[i : i + 500]) for i in range(0, len(plain), 500)])
         first = np.flatnonzero(begins[flat])
         lengths, (own, more) = np.zeros(len(new), np.int64), whole(odd := new.filter(pa.array(alone)).to_pylist())

@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.llm.pieces import WordMemory, gather, text_slices, words_of
+from starload.llm.pieces import WordMemory, gather, text_slices, values, words_of
 
 NEVER = np.iinfo(np.int64).max
 END = "\n"  # ends a word in the search text; the byte alphabet has no line feed
@@ -181,7 +181,7 @@ class WordBpe:
         """Lengths and ids of words. Empty words and those that hold wide spaces or
         strings of special tokens are not one word to the library, which
         encodes them itself."""
-        words = new.to_pylist()
+        words = values(new)
         marked = pc.match_substring_regex(new, WIDE_SPACE).to_numpy(zero_copy_only=False)
         for token in self.special:
             marked |= pc.match_substring(new, token).to_numpy(zero_copy_only=False)

@@ -63,6 +63,11 @@ def gather(starts: np.ndarray, lengths: np.ndarray, flat: np.ndarray) -> np.ndar
     return flat[np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)]
 
 
+def values(column: pa.Array) -> list:
+    """A column without nulls as a list; `to_pylist` takes several times as long."""
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
 class WordMemory:
     """Token ids of the words met so far, kept from batch to batch.
 
@@ -83,7 +88,7 @@ class WordMemory:
     def ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(starts, lengths, flat): word i has ``flat[starts[i]:starts[i] + lengths[i]]``.
         `words` are distinct."""
-        digest = np.fromiter(map(xxhash.xxh3_64_intdigest, words.cast(pa.large_binary()).to_pylist()), np.uint64, len(words))
+        digest = np.fromiter(map(xxhash.xxh3_64_intdigest, values(words.cast(pa.large_binary()))), np.uint64, len(words))
         at = np.searchsorted(self.digests, digest)
         likely = np.flatnonzero(np.append(self.digests, np.uint64(0))[at] == digest)
         likely = likely[at[likely] < len(self.digests)]
@@ -145,7 +150,7 @@ class ByteBpe:
     def _spaced_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Lengths and ids of words without spaces, each led by one space.
         Many are encoded as one text: a token led by a space begins a word."""
-        words = words.to_pylist()
+        words = values(words)
         blank = words.index("") if "" in words else None  # the space that ends a text
         if blank is not None:
             del words[blank]
