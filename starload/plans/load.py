@@ -1,63 +1,71 @@
-"""The incremental star-schema load, one batch at a time, on stored tables.
+"""The incremental star-schema load on stored tables: six tasks a batch.
 
-A batch is a consecutive LSN range of the change tables. Loading batch b:
+A batch is a consecutive LSN range of the change tables. Its tasks are
 
-1. stage each entity's rows of the range: quarantine invalid rows, write the
-   staged batch to its own folder;
-2. merge each dimension's snapshot b-1 with the staged batch into snapshot b;
-   write the calendar once;
-3. build the fact rows of the batch against snapshot b, number them above the
-   largest key of earlier partitions and write partition ``batch_id=b``;
-4. only then write the consumed LSNs of every entity as the acknowledgement
-   list the source may be purged with.
+- ``staging``: quarantine invalid rows and write each entity's staged batch;
+- ``dimdate``: write the calendar once;
+- ``dimcustomer``, ``dimproduct``, ``dimsupplier``: merge the dimension's
+  snapshot b-1 with the staged batch into snapshot b;
+- ``factorderitem``: build the batch's fact rows against the snapshots, number
+  them above the keys of earlier batches, write partition ``batch_id=b`` and only
+  then acknowledge the consumed LSNs.
+
+Every task can be run by name. It reads only stored results, and a small mark
+beside the tables says whether it finished and what it stored. A mark is taken
+back before a task starts, so a half-written result counts as missing. A load
+that stopped continues with the tasks that have no mark.
 
 Batch b depends only on stored state after b-1 and on its own change rows, so
-rerunning a batch after a failure reproduces its tables and replaying a
-loaded batch changes nothing.
+rerunning a batch reproduces its tables. Once its fact is written, its rows can be
+purged from stored copies of the change tables.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starload.constants import OP_INSERT, OPEN_END
+from starload.functions.dates import ts_ntz
 from starload.operators import cdc
 from starload.operators.calendar import date_dimension
-from starload.operators.keys import max_key
 from starload.operators.scd import scd2_merge
 from starload.plans.common import union_all
 from starload.plans.sales import (
     DIMENSIONS,
     ENTITIES,
     FACT_SCHEMA,
+    ORDER_ITEM,
     SPECS,
     fact_rows,
-    number_fact,
+    number_lines,
     order_lines,
+    read_changes,
     read_feeds,
     resolve_keys,
     stage,
 )
+from starload.plans.staging import median_lsn
+from starload.schema import conform
 from starload.sources import tables
 from starload.sources.storage import scratch_folder
-from starload.functions.dates import ts_ntz
 
-REPORT_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_id", T.IntegerType(), False),
-        T.StructField("staged", T.LongType(), False),
-        T.StructField("dim_rows", T.LongType(), False),
-        T.StructField("open_rows", T.LongType(), False),
-        T.StructField("fact_rows", T.LongType(), False),
-        T.StructField("late_lines", T.LongType(), False),
-        T.StructField("ok", T.BooleanType(), False),
-    ]
-)
+REPORT_SCHEMA = "batch_id int, staged long, dim_rows long, open_rows long, fact_rows long, late_lines long, ok boolean"
+MARK_SCHEMA = "task string, run int, finished boolean, rows_stored long, open_rows long, max_key long, late_lines long, ok boolean"
+PURGE_SCHEMA = "batch_id int, table_name string, rows_before long, purged long, remaining long"
+
+# Each task and the tasks whose stored results it reads, in an order that works.
+TASKS = {
+    "staging": (),
+    "dimdate": (),
+    "dimcustomer": ("staging",),
+    "dimproduct": ("staging",),
+    "dimsupplier": ("staging",),
+    "factorderitem": ("staging", "dimdate", "dimcustomer", "dimproduct", "dimsupplier"),
+}
 
 
 @dataclass
@@ -98,125 +106,222 @@ def calendar_path(root: str) -> str:
     return f"{root.rstrip('/')}/dim_date"
 
 
-MANIFEST_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_id", T.IntegerType(), False),
-        T.StructField("table", T.StringType(), False),
-        T.StructField("max_key", T.LongType(), False),
-    ]
-)
+def mark_path(root: str, batch_id: int, task: str) -> str:
+    return f"{root.rstrip('/')}/marks/batch={batch_id}/{task}"
 
 
-def manifest_path(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/manifest/batch={batch_id}"
+def read_mark(spark: SparkSession, root: str, batch_id: int, task: str) -> Row | None:
+    """What a finished task stored (one row), or None if it has to run."""
+    path = mark_path(root, batch_id, task)
+    if not tables.is_complete(spark, path):
+        return None
+    return spark.read.schema(MARK_SCHEMA).parquet(path).where("finished").first()
 
 
-def read_offsets(spark: SparkSession, root: str, batch_id: int) -> dict[str, int] | None:
-    """Largest keys after batch ``batch_id`` as recorded by that batch (one
-    small row per table), or None when the batch left no record."""
-    if batch_id <= 0:
-        return {}
-    path = manifest_path(root, batch_id)
-    if not tables.exists(spark, f"{path}/_SUCCESS"):
-        return None
-    return {r["table"]: r["max_key"] for r in spark.read.schema(MANIFEST_SCHEMA).parquet(path).collect()}
+def write_mark(spark: SparkSession, root: str, batch_id: int, task: str, run: int, finished: bool, **stored) -> None:
+    names = [c.split()[0] for c in MARK_SCHEMA.split(", ")][3:]
+    row = (task, run, finished, *(stored.get(name) for name in names))
+    tables.write_table(spark.createDataFrame([row], MARK_SCHEMA).coalesce(1), mark_path(root, batch_id, task))
 
 
-def load_batch(spark: SparkSession, feeds: dict[str, DataFrame], root: str, batch_id: int, cuts: Sequence = ()) -> BatchResult:
-    """Load one batch of the change feeds into the star schema under ``root``.
+def staged_batch(spark: SparkSession, root: str, entity: str, batch_id: int, fmt: str = "parquet") -> DataFrame:
+    return tables.table_scan(spark, staging_path(root, entity, batch_id), fmt, SPECS[entity].staged_schema())
 
-    Key offsets come from the previous batch's manifest (a few rows), so a
-    batch never scans earlier fact partitions or whole snapshots for their
-    largest key; without a manifest it falls back to that scan.
-    """
+
+def stored_dimension(spark: SparkSession, root: str, entity: str, batch_id: int, fmt: str = "parquet") -> DataFrame:
+    return tables.read_snapshot(spark, root, f"dim_{entity}", batch_id, SPECS[entity].dimension_schema(), fmt)
+
+
+def stored_calendar(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    return tables.table_scan(spark, calendar_path(root), fmt, date_dimension(spark).schema)
+
+
+def stored_fact(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    return tables.table_or_empty(spark, fact_path(root), FACT_SCHEMA, fmt)
+
+
+def _keys_before(spark: SparkSession, root: str, batch_id: int, task: str) -> int:
+    """The largest key after the previous batch, from its mark."""
+    if batch_id == 1:
+        return 0
+    mark = read_mark(spark, root, batch_id - 1, task)
+    if mark is None:
+        raise FileNotFoundError(f"{task} of batch {batch_id} needs the same task of batch {batch_id - 1}, which is not stored under {root}")
+    return mark.max_key
+
+
+def _staging(spark: SparkSession, feeds: dict[str, DataFrame], root: str, batch_id: int, cuts: Sequence, fmt: str) -> dict:
     lo, hi = batch_range(cuts, batch_id)
-    offsets = read_offsets(spark, root, batch_id - 1)
-    staged: dict[str, DataFrame] = {}
     for spec in ENTITIES:
         rows = feeds[spec.name].where(cdc.lsn_range(lo, hi))
-        tables.write_table(cdc.quarantine(rows), staging_path(root, spec.name, batch_id, "quarantine"))
-        path = staging_path(root, spec.name, batch_id)
-        tables.write_table(stage(rows, spec).sortWithinPartitions("start_lsn"), path)
-        staged[spec.name] = spark.read.schema(spec.staged_schema()).parquet(path)
-    staged_rows = union_all(staged[s.name].select(F.lit(1).alias("x")) for s in ENTITIES).count()
-
-    dims: dict[str, DataFrame] = {}
-    dim_max: dict[str, int] = {}
-    dim_rows = open_rows = 0
-    for spec in DIMENSIONS:
-        table = f"dim_{spec.name}"
-        previous = tables.read_snapshot(spark, root, table, batch_id - 1, spec.dimension_schema())
-        offset = offsets[table] if offsets and table in offsets else (0 if batch_id == 1 else max_key(previous, "dimkey"))
-        merged = scd2_merge(previous, staged[spec.name], spec, offset=offset, validate=False)
-        tables.write_snapshot(merged, root, table, batch_id, sort_by=["dimkey"])
-        dims[spec.name] = tables.read_snapshot(spark, root, table, batch_id, spec.dimension_schema())
-        counts = dims[spec.name].agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count(F.when(F.col("end_date") == ts_ntz(OPEN_END), 1)).alias("o"),
-            F.coalesce(F.max("dimkey"), F.lit(0)).alias("m"),
-        ).first()
-        dim_rows += counts["n"]
-        open_rows += counts["o"]
-        dim_max[spec.name] = counts["m"]
-
-    days = date_dimension(spark)
-    tables.write_once(days, calendar_path(root), partition_col="year")
-    calendar = spark.read.schema(days.schema).parquet(calendar_path(root))
-
-    if offsets is not None and "fact_order_item" in offsets:
-        offset = offsets["fact_order_item"]
-    elif batch_id == 1:
-        offset = 0
-    else:
-        fact_table = tables.table_or_empty(spark, fact_path(root), FACT_SCHEMA)
-        offset = max_key(fact_table.where(F.col("batch_id") < batch_id), "factkey")
-    lines = order_lines(staged["order"], staged["order_item"])
-    resolved = resolve_keys(lines, dims["customer"], dims["product"], dims["supplier"], calendar)
-    fact_b = number_fact(fact_rows(resolved, batch_id), offset)
-    tables.write_partition(fact_b, fact_path(root))
-    written = tables.table_or_empty(spark, fact_path(root), FACT_SCHEMA).where(F.col("batch_id") == batch_id)
-
-    totals = written.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("amount"), F.lit(0)).alias("a")).first()
-    expected = staged["order"].where(F.col("operation") == OP_INSERT).agg(
-        F.coalesce(F.sum("total_amount"), F.lit(0)).alias("e")
-    ).first()["e"]
-    late = (
-        staged["order_item"]
-        .where(F.col("operation") == OP_INSERT)
-        .join(staged["order"].where(F.col("operation") == OP_INSERT).select("order_id").distinct(), "order_id", "left_anti")
-        .count()
+        tables.write_table(cdc.quarantine(rows), staging_path(root, spec.name, batch_id, "quarantine"), fmt)
+        tables.write_table(stage(rows, spec).sortWithinPartitions("start_lsn"), staging_path(root, spec.name, batch_id), fmt)
+    every = union_all(staged_batch(spark, root, s.name, batch_id, fmt).select("operation") for s in ENTITIES)
+    return {"rows_stored": every.count()}
+
+
+def _dimension(spark: SparkSession, root: str, batch_id: int, entity: str, fmt: str) -> dict:
+    spec = SPECS[entity]
+    offset = _keys_before(spark, root, batch_id, f"dim{entity}")
+    previous = stored_dimension(spark, root, entity, batch_id - 1, fmt)
+    merged = scd2_merge(previous, staged_batch(spark, root, entity, batch_id, fmt), spec, offset=offset, validate=False)
+    tables.write_snapshot(merged, root, f"dim_{entity}", batch_id, sort_by=["dimkey"], fmt=fmt)
+    counts = stored_dimension(spark, root, entity, batch_id, fmt).agg(
+        F.count("*").alias("rows_stored"),
+        F.count_if(F.col("end_date") == ts_ntz(OPEN_END)).alias("open_rows"),
+        F.coalesce(F.max("dimkey"), F.lit(0)).alias("max_key"),
     )
+    return counts.first().asDict()
+
 
-    new_max = {f"dim_{s.name}": dim_max[s.name] for s in DIMENSIONS}
-    new_max["fact_order_item"] = offset + totals["n"]
-    rows = [(batch_id, t, int(k)) for t, k in new_max.items()]
-    tables.write_table(spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1), manifest_path(root, batch_id))
+def _calendar(spark: SparkSession, root: str, fmt: str) -> dict:
+    tables.write_once(date_dimension(spark), calendar_path(root), partition_col="year", fmt=fmt)
+    return {"rows_stored": stored_calendar(spark, root, fmt).count()}
+
+
+def _fact(spark: SparkSession, root: str, batch_id: int, fmt: str) -> dict:
+    orders, items = (staged_batch(spark, root, e, batch_id, fmt) for e in ("order", "order_item"))
+    dims = [stored_dimension(spark, root, e, batch_id, fmt) for e in ("customer", "product", "supplier")]
+    offset = _keys_before(spark, root, batch_id, "factorderitem")
+    resolved = resolve_keys(number_lines(order_lines(orders, items), offset), *dims, stored_calendar(spark, root, fmt))
+    tables.write_partition(conform(fact_rows(resolved, batch_id), FACT_SCHEMA), fact_path(root), fmt=fmt)
+
+    written = stored_fact(spark, root, fmt).where(F.col("batch_id") == batch_id)
+    totals = written.agg(F.count("*").alias("n"), F.coalesce(F.sum("amount"), F.lit(0)).alias("amount")).first()
+    inserted = orders.where(F.col("operation") == OP_INSERT)
+    expected = inserted.agg(F.coalesce(F.sum("total_amount"), F.lit(0))).first()[0]
+    late = items.where(F.col("operation") == OP_INSERT).join(inserted.select("order_id"), "order_id", "left_anti").count()
 
     acks = union_all(
-        cdc.consumed_lsn_text(staged[s.name]).withColumn("table_name", F.lit(s.table)) for s in ENTITIES
+        cdc.consumed_lsn_text(staged_batch(spark, root, s.name, batch_id, fmt)).withColumn("table_name", F.lit(s.table))
+        for s in ENTITIES
     )
     # Rebalancing splits a large table's acknowledgements over tasks.
-    tables.write_table(acks.hint("rebalance", "table_name"), ack_path(root, batch_id), partition_col="table_name")
-
-    return BatchResult(batch_id, staged_rows, dim_rows, open_rows, totals["n"], late, expected == totals["a"])
+    tables.write_table(acks.hint("rebalance", "table_name"), ack_path(root, batch_id), fmt, partition_col="table_name")
+    return {"rows_stored": totals.n, "max_key": offset + totals.n, "late_lines": late, "ok": expected == totals.amount}
+
+
+def run_task(
+    spark: SparkSession,
+    feeds: dict[str, DataFrame],
+    root: str,
+    batch_id: int,
+    task: str,
+    cuts: Sequence = (),
+    run: int = 1,
+    fmt: str = "parquet",
+) -> None:
+    """Run one task of a batch by name and mark it as finished. ``run`` is kept in
+    the mark; ``fmt`` is the format of every stored table."""
+    missing = [t for t in TASKS[task] if read_mark(spark, root, batch_id, t) is None]
+    if missing:
+        raise FileNotFoundError(f"{task} of batch {batch_id} needs {', '.join(missing)}, not stored under {root}")
+    write_mark(spark, root, batch_id, task, run, finished=False)
+    if task == "staging":
+        stored = _staging(spark, feeds, root, batch_id, cuts, fmt)
+    elif task == "dimdate":
+        stored = _calendar(spark, root, fmt)
+    elif task == "factorderitem":
+        stored = _fact(spark, root, batch_id, fmt)
+    else:
+        stored = _dimension(spark, root, batch_id, task.removeprefix("dim"), fmt)
+    write_mark(spark, root, batch_id, task, run, finished=True, **stored)
+
+
+def run_tasks(
+    spark: SparkSession,
+    feeds: dict[str, DataFrame],
+    root: str,
+    batch_id: int,
+    cuts: Sequence = (),
+    only: Iterable[str] = tuple(TASKS),
+    resume: bool = True,
+    run: int = 1,
+    fmt: str = "parquet",
+) -> None:
+    """Run the tasks ``only`` of a batch in order. With ``resume``, finished tasks
+    are kept, unless something that they read is made anew."""
+    chosen, done = set(only), set()
+    for task, inputs in TASKS.items():
+        if task not in chosen:
+            continue
+        if resume and not done & set(inputs) and read_mark(spark, root, batch_id, task) is not None:
+            continue
+        run_task(spark, feeds, root, batch_id, task, cuts, run, fmt)
+        done.add(task)
+
+
+def load_batch(
+    spark: SparkSession,
+    feeds: dict[str, DataFrame],
+    root: str,
+    batch_id: int,
+    cuts: Sequence = (),
+    resume: bool = False,
+    fmt: str = "parquet",
+) -> BatchResult:
+    """Load one batch of the change feeds into the star schema under ``root``."""
+    run_tasks(spark, feeds, root, batch_id, cuts, resume=resume, fmt=fmt)
+    marks = {task: read_mark(spark, root, batch_id, task) for task in TASKS}
+    dims, fact = [marks[f"dim{s.name}"] for s in DIMENSIONS], marks["factorderitem"]
+    return BatchResult(
+        batch_id,
+        marks["staging"].rows_stored,
+        sum(d.rows_stored for d in dims),
+        sum(d.open_rows for d in dims),
+        fact.rows_stored,
+        fact.late_lines,
+        fact.ok,
+    )
 
 
-def load_all(spark: SparkSession, feeds: dict[str, DataFrame], root: str, cuts: Sequence = ()) -> list[BatchResult]:
+def load_all(
+    spark: SparkSession, feeds: dict[str, DataFrame], root: str, cuts: Sequence = (), fmt: str = "parquet"
+) -> list[BatchResult]:
     """Load every batch in order."""
-    return [load_batch(spark, feeds, root, b, cuts) for b in range(1, len(cuts) + 2)]
+    return [load_batch(spark, feeds, root, b, cuts, fmt=fmt) for b in range(1, len(cuts) + 2)]
 
 
 def report(spark: SparkSession, results: Sequence[BatchResult]) -> DataFrame:
     return spark.createDataFrame([tuple(asdict(r).values()) for r in results], REPORT_SCHEMA)
 
 
-def stored_fact(spark: SparkSession, root: str) -> DataFrame:
-    return tables.table_or_empty(spark, fact_path(root), FACT_SCHEMA)
+def source_copy(spark: SparkSession, root: str, entity: str, batch_id: int, fmt: str = "parquet") -> DataFrame:
+    """A stored change table as it is after the purge of batch ``batch_id``; 0 is
+    the table before any purge."""
+    spec = SPECS[entity]
+    path = tables.snapshot_path(root, spec.table, batch_id)
+    if not tables.is_complete(spark, path, fmt):
+        raise FileNotFoundError(f"{spec.table} has no complete copy after batch {batch_id} under {root}")
+    return conform(tables.table_scan(spark, path, fmt, spec.change_schema()), spec.change_schema())
 
 
-def stored_dimension(spark: SparkSession, root: str, entity: str, batch_id: int) -> DataFrame:
-    spec = SPECS[entity]
-    return tables.read_snapshot(spark, root, f"dim_{entity}", batch_id, spec.dimension_schema())
+def purge_batch(spark: SparkSession, source: str, root: str, batch_id: int, fmt: str = "parquet") -> list[tuple]:
+    """Remove the change rows that a batch consumed from the stored change tables
+    under ``source``; returns (batch_id, table, rows before, purged, remaining).
+
+    A row goes if its LSN was staged from its own table, with all that
+    staging dropped. The rows left are written beside the table they come from,
+    for the next batch to read, so a stop loses nothing and a repeated purge
+    gives the same tables. Without a stored fact of the batch nothing is purged.
+    """
+    if read_mark(spark, root, batch_id, "factorderitem") is None:
+        raise FileNotFoundError(f"the fact of batch {batch_id} is not stored under {root}, so nothing may be purged")
+    rows = []
+    for spec in ENTITIES:
+        before = source_copy(spark, source, spec.name, batch_id - 1, fmt)
+        consumed = cdc.consumed_lsns(staged_batch(spark, root, spec.name, batch_id, fmt))
+        tables.write_snapshot(cdc.pending_changes(before, consumed), source, spec.table, batch_id, fmt=fmt)
+        n, left = before.count(), source_copy(spark, source, spec.name, batch_id, fmt).count()
+        rows.append((batch_id, spec.table, n, n - left, left))
+    return rows
+
+
+def median_cuts(spark: SparkSession, folder: str) -> tuple:
+    """One cut at the order lines' median LSN: two batches of real work. An
+    empty table has none."""
+    cut = median_lsn(read_changes(spark, folder, ORDER_ITEM))
+    return () if cut is None else (cut,)
 
 
 def incremental_load(spark: SparkSession, folder: str, cuts: Sequence = (), root: str | None = None) -> DataFrame:
@@ -224,5 +329,35 @@ def incremental_load(spark: SparkSession, folder: str, cuts: Sequence = (), root
     (default: a new folder under the session's checkpoint folder) and report
     each batch's result."""
     root = root or scratch_folder(spark, "load")
-    feeds = read_feeds(spark, folder)
-    return report(spark, load_all(spark, feeds, root, cuts))
+    return report(spark, load_all(spark, read_feeds(spark, folder), root, cuts))
+
+
+def incremental_load_two_batches(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The load in two batches, the second building on what the first stored."""
+    return incremental_load(spark, folder, median_cuts(spark, folder) or (b"",), root)
+
+
+def load_and_purge(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Load a stored copy of the change tables in two batches and drain it: after
+    each batch's fact is written, the change rows it consumed are removed, and
+    the next batch reads what is left."""
+    root = root or scratch_folder(spark, "drain")
+    source, cuts = f"{root}/source", median_cuts(spark, folder) or (b"",)
+    for entity, changes in read_feeds(spark, folder).items():
+        tables.write_snapshot(changes, source, SPECS[entity].table, 0)
+    rows = []
+    for batch in (1, 2):
+        feeds = {s.name: source_copy(spark, source, s.name, batch - 1) for s in ENTITIES}
+        load_batch(spark, feeds, root, batch, cuts)
+        rows += purge_batch(spark, source, root, batch)
+    return spark.createDataFrame(rows, PURGE_SCHEMA)
+
+
+def resume_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Load everything as one batch, stopped after three of its six tasks and then
+    continued: which run stored each task's result, and its rows."""
+    root, feeds = root or scratch_folder(spark, "resumed"), read_feeds(spark, folder)
+    run_tasks(spark, feeds, root, 1, only=("staging", "dimdate", "dimcustomer"), run=1)
+    run_tasks(spark, feeds, root, 1, run=2)
+    marks = union_all(spark.read.schema(MARK_SCHEMA).parquet(mark_path(root, 1, task)) for task in TASKS)
+    return marks.select("task", "run", "rows_stored")

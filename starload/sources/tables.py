@@ -40,9 +40,13 @@ def table_or_empty(spark: SparkSession, path: str, schema: T.StructType, fmt: st
     return conform(spark.read.format(fmt).schema(schema).load(path), schema)
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
+# Formats whose writers mark a finished folder; others keep a log of their own.
+FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv")
+
+
+def is_complete(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
     """Whether the last write to ``path`` was committed."""
-    return exists(spark, f"{path}/_SUCCESS")
+    return exists(spark, f"{path}/_SUCCESS" if fmt in FILE_FORMATS else path)
 
 
 def snapshot_path(root: str, table: str, batch_id: int) -> str:
@@ -58,16 +62,16 @@ def write_snapshot(df: DataFrame, root: str, table: str, batch_id: int, sort_by=
     return path
 
 
-def read_snapshot(spark: SparkSession, root: str, table: str, batch_id: int, schema: T.StructType) -> DataFrame:
+def read_snapshot(spark: SparkSession, root: str, table: str, batch_id: int, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Batch ``batch_id``'s state of ``table``; batch 0 is the empty table.
     A missing or half-written later snapshot is an error: only the first batch
     may start from nothing."""
     if batch_id <= 0:
         return empty(spark, schema)
     path = snapshot_path(root, table, batch_id)
-    if not is_complete(spark, path):
+    if not is_complete(spark, path, fmt):
         raise FileNotFoundError(f"{table} has no complete snapshot for batch {batch_id} under {root}")
-    return conform(spark.read.schema(schema).parquet(path), schema)
+    return conform(table_scan(spark, path, fmt, schema), schema)
 
 
 def write_partition(df: DataFrame, path: str, partition_col: str = "batch_id", fmt: str = "parquet") -> None:
@@ -85,7 +89,7 @@ def write_partition(df: DataFrame, path: str, partition_col: str = "batch_id", f
 def write_once(df: DataFrame, path: str, partition_col: str | None = None, fmt: str = "parquet") -> None:
     """Write a table only if it does not exist yet, e.g. the calendar. What a
     stopped write left behind is replaced."""
-    if is_complete(df.sparkSession, path):
+    if is_complete(df.sparkSession, path, fmt):
         return
     w = df.write.mode("overwrite").option("partitionOverwriteMode", "static").format(fmt)
     if partition_col:

@@ -110,3 +110,83 @@ def test_replica_merged_batch_by_batch_equals_whole(spark, sf0001):
     assert second == sorted(replica.replica(changes, ORDER).collect())
     again = replica.load_replica_batch(spark, changes, ORDER, root, 2, cuts)
     assert sorted(again.collect()) == second
+
+
+def small_feeds(spark):
+    """Made-up changes: customer 1 moves in batch 2; LSN 3 holds only a before
+    image, so nothing of it is staged."""
+    return feeds(
+        spark,
+        customer=[(1, 1, 2, 1, 1, "town", 0), (3, 1, 3, 1, 1, "town", 0), (7, 1, 3, 1, 1, "town", 0), (7, 2, 4, 1, 1, "city", 5)],
+        product=[(1, 2, 2, 1, 9, 4, "5.00", 0)],
+        supplier=[(1, 3, 2, 1, 4, 0)],
+        order=[(2, 1, 2, 1, 100, 1, "5.00", 1), (8, 1, 2, 1, 101, 1, "5.00", 6)],
+        item=[(2, 2, 2, 1, 500, 100, 9, "5.00", 1, 1), (2, 2, 2, 1, 500, 100, 9, "5.00", 1, 1), (8, 2, 2, 1, 501, 101, 9, "5.00", 1, 6)],
+    )
+
+
+def write_source(spark, changes, root):
+    from starload.plans.sales import SPECS
+    from starload.sources import tables
+
+    for entity, rows in changes.items():
+        tables.write_snapshot(rows, root, SPECS[entity].table, 0)
+
+
+def test_purge_waits_for_the_fact_and_leaves_unstaged_rows(spark, tmp_path):
+    source, root, cuts = str(tmp_path / "source"), str(tmp_path / "lake"), (lsn(5),)
+    changes = small_feeds(spark)
+    write_source(spark, changes, source)
+    load.run_tasks(spark, changes, root, 1, cuts, only=("staging", "dimdate", "dimcustomer"))
+    with pytest.raises(FileNotFoundError, match="nothing may be purged"):
+        load.purge_batch(spark, source, root, 1)
+    load.load_batch(spark, changes, root, 1, cuts, resume=True)
+    purged = {t: (n, gone, left) for _, t, n, gone, left in load.purge_batch(spark, source, root, 1)}
+    assert purged["cdc_customer"] == (4, 1, 3)  # the lone before image stays
+    assert purged["cdc_order_item"] == (3, 2, 1)  # both copies go
+    assert purged["cdc_order"] == (2, 1, 1) and purged["cdc_product"] == purged["cdc_supplier"] == (1, 1, 0)
+    assert load.purge_batch(spark, source, root, 1) == [(1, t, *n) for t, n in purged.items()]
+    left = {s: load.source_copy(spark, source, s, 1) for s in changes}
+    assert load.load_batch(spark, left, root, 2, cuts).fact_rows == 1
+    assert dict((t, left) for _, t, _, _, left in load.purge_batch(spark, source, root, 2))["cdc_customer"] == 1
+
+
+def test_tasks_run_by_name_and_resume(spark, tmp_path):
+    root, changes = str(tmp_path), small_feeds(spark)
+    with pytest.raises(FileNotFoundError, match="dimproduct of batch 1 needs staging"):
+        load.run_task(spark, changes, root, 1, "dimproduct")
+    load.run_tasks(spark, changes, root, 1, only=("staging", "dimdate", "dimcustomer"), run=1)
+    with pytest.raises(FileNotFoundError, match="dimproduct, dimsupplier"):
+        load.run_task(spark, changes, root, 1, "factorderitem")
+    load.write_mark(spark, root, 1, "dimcustomer", 1, finished=False)  # as if stopped while writing
+    for run in (2, 3):
+        load.run_tasks(spark, changes, root, 1, run=run)
+    runs = {task: load.read_mark(spark, root, 1, task).run for task in load.TASKS}
+    assert runs == {"staging": 1, "dimdate": 1, "dimcustomer": 2, "dimproduct": 2, "dimsupplier": 2, "factorderitem": 2}
+    whole = str(tmp_path / "whole")
+    load.load_batch(spark, changes, whole, 1)
+    assert sorted(load.stored_fact(spark, root).collect()) == sorted(load.stored_fact(spark, whole).collect())
+    load.run_task(spark, changes, root, 1, "staging", run=4)
+    load.run_tasks(spark, changes, root, 1, run=5)
+    assert load.read_mark(spark, root, 1, "factorderitem").run == 2
+
+
+def test_tables_in_another_format(spark, tmp_path):
+    changes = small_feeds(spark)
+    results = [load.load_all(spark, changes, str(tmp_path / f), (lsn(5),), fmt=f) for f in ("parquet", "orc")]
+    assert results[0] == results[1] and results[0][1].fact_rows == 1
+    facts = [sorted(load.stored_fact(spark, str(tmp_path / f), f).collect()) for f in ("parquet", "orc")]
+    assert facts[0] == facts[1]
+    assert spark.read.orc(load.staging_path(str(tmp_path / "orc"), "customer", 1)).count() == 1
+
+
+def test_load_queries_agree_with_the_batch_queries(spark, sf0001):
+    from starload.plans import facts, staging
+
+    purged = load.load_and_purge(spark, sf0001).collect()
+    assert len(purged) == 10 and all(r.remaining == r.rows_before - r.purged for r in purged)
+    first = next(r for r in purged if r.batch_id == 1 and r.table_name == "cdc_order_item")
+    assert first.remaining == staging.pending_changes(spark, sf0001).count()
+    resumed = {r.task: (r.run, r.rows_stored) for r in load.resume_load(spark, sf0001).collect()}
+    assert resumed["dimdate"] == (1, 6787)
+    assert resumed["factorderitem"] == (2, facts.fact_order_item(spark, sf0001).count())
