@@ -27,7 +27,7 @@ from starload.constants import OP_AFTER, OP_INSERT, OPEN_END
 from starload.operators.keys import max_key, with_surrogate_key
 from starload.operators.ranking import running_max_and_next
 from starload.schema import EntitySpec, conform
-from starload.functions.dates import ts_ntz
+from starload.functions.dates import day_or_first, ts_ntz
 
 CHAIN_ORDER = ("start_lsn", "command_id", "operation")
 
@@ -175,3 +175,24 @@ def validate_versions(staged: DataFrame, spec: EntitySpec, open_end=OPEN_END) ->
     ts = F.col("last_modified")
     bad = F.col(spec.key).isNull() | ts.isNull() | (ts >= ts_ntz(open_end))
     return _versions(staged).where(bad)
+
+
+def repair_dimension(damaged: DataFrame, spec: EntitySpec, open_end=OPEN_END) -> DataFrame:
+    """Rebuild a dimension's intervals from its rows alone.
+
+    Rows may be repeated, and versions that were superseded may also have stayed
+    open. Each dimkey is kept once; per key, versions in (start_date, dimkey) order
+    end where the next one starts, and the last is open. Rows that share a
+    dimkey but differ in more than end_date raise a ``ValueError``: no rule says
+    which of them is right. Repairing twice changes nothing.
+    """
+    whole = F.struct(spec.key, *spec.payload_names, "start_date")
+    each = damaged.groupBy("dimkey").agg(F.max(whole).alias("row"), (~F.min(whole).eqNullSafe(F.max(whole))).alias("torn"))
+    torn = [r.dimkey for r in each.where("torn").select("dimkey").limit(5).collect()]
+    if torn:
+        raise ValueError(f"rows of {spec.name} with the same dimkey differ in more than end_date, such as {torn}")
+    rows = each.select("dimkey", "row.*")
+    chained = running_max_and_next(
+        rows, [spec.key], ["start_date", "dimkey"], "start_date", F.date_trunc("year", day_or_first("start_date")), "_start", "_next"
+    )
+    return conform(chained.withColumn("end_date", F.coalesce("_next", ts_ntz(open_end))), spec.dimension_schema())

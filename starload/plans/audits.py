@@ -12,7 +12,9 @@ from starload.functions.text import nfc_trim_lower
 from starload.operators.quality import count_if
 from starload.operators.ranking import previous_in_order, top_k_per_group
 from starload.plans.common import union_all
-from starload.plans.sales import CUSTOMER, ENTITIES, ORDER, ORDER_ITEM, PRODUCT, SUPPLIER, read_feeds
+from starload.operators.scd import current_versions
+from starload.plans.replica import replica
+from starload.plans.sales import CUSTOMER, ENTITIES, ORDER, ORDER_ITEM, PRODUCT, SUPPLIER, Star, read_feeds
 
 
 def _tables(spark: SparkSession, folder: str, specs=ENTITIES, distinct: bool = False):
@@ -191,3 +193,33 @@ def late_line_delays(spark: SparkSession, folder: str) -> DataFrame:
         .otherwise(F.lit(">=7d"))
     )
     return x.groupBy(band.alias("band")).agg(F.count(F.lit(1)).cast("long").alias("lines"))
+
+
+def disagreements(warehouse: DataFrame, source: DataFrame, key: str, columns: list[str], entity: str) -> DataFrame:
+    """Keys on which two tables differ: (entity, id, kind, differing).
+
+    ``kind`` is 'only_warehouse', 'only_source' or 'different'; ``differing`` names
+    the columns that differ in any of the key's rows. Nulls are equal.
+    """
+    sides = [df.select(F.col(key).alias("id"), F.struct(*columns).alias(side)) for df, side in ((warehouse, "w"), (source, "s"))]
+    unequal = [F.bool_or(~F.col(f"w.{c}").eqNullSafe(F.col(f"s.{c}"))).alias(f"_{i}") for i, c in enumerate(columns)]
+    found = sides[0].join(sides[1], "id", "full").groupBy("id").agg(
+        F.bool_or(F.col("w").isNull()).alias("no_w"), F.bool_or(F.col("s").isNull()).alias("no_s"), *unequal
+    )
+    names = F.concat_ws(",", *[F.when(F.col(f"_{i}"), F.lit(c)) for i, c in enumerate(columns)])
+    kind = F.when(F.col("no_s"), "only_warehouse").when(F.col("no_w"), "only_source").when(names != "", "different")
+    rows = found.select(F.lit(entity).alias("entity"), "id", kind.alias("kind"), F.when(kind == "different", names).alias("differing"))
+    return rows.where("kind is not null")
+
+
+def warehouse_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer, product, supplier and order line on which the loaded
+    warehouse and the source's current rows disagree, with the columns."""
+    star = Star.from_folder(spark, folder)
+    found = [
+        disagreements(current_versions(star.dimension(s.name)), replica(star.feeds[s.name], s), s.key, s.payload_names, s.name)
+        for s in (CUSTOMER, PRODUCT, SUPPLIER)
+    ]
+    lines = star.lines().where(F.col("order_item_id").isNotNull())  # the fact's lines, before any key is looked up
+    columns = ["order_id", "unit_price", "quantity"]
+    return union_all([*found, disagreements(lines, replica(star.feeds["order_item"], ORDER_ITEM), ORDER_ITEM.key, columns, "order_item")])

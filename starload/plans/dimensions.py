@@ -13,7 +13,11 @@ from starload.operators import quality, scd
 from starload.functions.dates import day_or_first
 from starload.operators.ranking import previous_in_order, running_total
 from starload.plans.common import union_all
-from starload.plans.sales import CUSTOMER, DIMENSIONS, PRODUCT, Star
+from starload.operators.cdc import batch_of
+from starload.operators.keys import with_surrogate_key
+from starload.plans.sales import CUSTOMER, DIMENSIONS, ORDER_ITEM, PRODUCT, Star, read_changes, stage
+from starload.sources import tables
+from starload.sources.storage import scratch_folder
 
 CUSTOMER_COLUMNS = ("first_name", "last_name", "city", "country", "phone")
 
@@ -107,3 +111,29 @@ def customer_snapshot_diff(
         "dimkey_after",
         names.alias("changed_columns"),
     )
+
+
+def repair_stored_customers(spark: SparkSession, damaged: str, repaired: str) -> DataFrame:
+    """Repair the stored customer dimension at ``damaged`` (see
+    :func:`scd.repair_dimension`) and write it to the new folder ``repaired``."""
+    schema = CUSTOMER.dimension_schema()
+    tables.write_table(scd.repair_dimension(tables.table_scan(spark, damaged, schema=schema), CUSTOMER), repaired)
+    return tables.table_scan(spark, repaired, schema=schema)
+
+
+def dim_customer_by_batch(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The customer dimension merged in three batches, each into the stored
+    snapshot of the one before. The cuts are the terciles of the order lines'
+    distinct LSNs."""
+    root, schema = root or scratch_folder(spark, "customers"), CUSTOMER.dimension_schema()
+    lsns = read_changes(spark, folder, ORDER_ITEM).select("start_lsn").distinct()
+    n, staged = lsns.count(), stage(read_changes(spark, folder, CUSTOMER), CUSTOMER)
+    places = [-(-n // 3), -(-2 * n // 3)]
+    numbered = with_surrogate_key(lsns, "place", ["start_lsn"]).where(F.col("place").isin(places))
+    at = {r.place: bytes(r.start_lsn) for r in numbered.collect()}
+    cuts = [at[p] for p in places] if n else []
+    for b in range(1, len(cuts) + 2):
+        batch = staged.where(batch_of(cuts) == b)
+        previous = tables.read_snapshot(spark, root, "dim_customer", b - 1, schema)
+        tables.write_snapshot(scd.scd2_merge(previous, batch, CUSTOMER, validate=False), root, "dim_customer", b, ["dimkey"])
+    return tables.read_snapshot(spark, root, "dim_customer", len(cuts) + 1, schema)

@@ -485,6 +485,43 @@ REVENUE_CURRENT_VS_HISTORICAL_COUNTRY_SQL = _with_star(
 
 FACT_CLOSED_BOUNDS_SQL = _with_star("SELECT * FROM fact", closed=True)
 
+CUSTOMER_RFM_SQL = _with_star(
+    """SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_order) - 1) // count(*) OVER () AS INT) AS recency,
+      CAST(1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER () AS INT) AS frequency,
+      CAST(1 + 5 * (rank() OVER (ORDER BY revenue) - 1) // count(*) OVER () AS INT) AS monetary
+    FROM (SELECT customer_id, max(last_modified) AS last_order, count(DISTINCT order_id) AS orders,
+            coalesce(sum(quantity * unit_price), 0) AS revenue FROM lines GROUP BY customer_id) c"""
+)
+
+TRADE_FLOWS_SQL = _with_star(
+    """SELECT 3 - bit_count(grouping_id(year, supplier_country, customer_country)) AS level,
+      year, supplier_country, customer_country, coalesce(sum(amount), 0) AS revenue, count(dimkey) AS lines,
+      count(DISTINCT customer_id) AS customers
+    FROM (SELECT d.year, s.country AS supplier_country, c.country AS customer_country, c.customer_id, f.amount, 1 AS dimkey
+          FROM fact f LEFT JOIN d_date d ON d.dimkey = f.datekey LEFT JOIN d_supplier s ON s.dimkey = f.supplierkey
+          LEFT JOIN d_customer c ON c.dimkey = f.customerkey WHERE f.order_item_id IS NOT NULL) x
+    GROUP BY GROUPING SETS ((year, supplier_country, customer_country), (year, supplier_country), (year), ())"""
+)
+
+
+def _drift_sql(entity: str, warehouse: str, spec: EntitySpec, columns: list[str]) -> str:
+    flags = ", ".join(f"CASE WHEN bool_or(w.{c} IS DISTINCT FROM s.{c}) THEN '{c}' END" for c in columns)
+    return f"""SELECT * FROM (
+      SELECT '{entity}' AS entity, coalesce(w.{spec.key}, s.{spec.key}) AS id,
+        CASE WHEN bool_or(s.{spec.key} IS NULL) THEN 'only_warehouse' WHEN bool_or(w.{spec.key} IS NULL) THEN 'only_source'
+             WHEN concat_ws(',', {flags}) <> '' THEN 'different' END AS kind,
+        CASE WHEN kind = 'different' THEN concat_ws(',', {flags}) END AS differing
+      FROM ({warehouse}) w FULL JOIN ({_replica_sql(spec)}) s ON w.{spec.key} = s.{spec.key} GROUP BY 2)
+    WHERE kind IS NOT NULL"""
+
+
+WAREHOUSE_DRIFT_SQL = _with_star(
+    _ALL(
+        [_drift_sql(s.name, f"SELECT * FROM d_{s.name} WHERE end_date = {OPEN_END_SQL}", s, s.payload_names) for s in (CUSTOMER, PRODUCT, SUPPLIER)]
+        + [_drift_sql("order_item", "SELECT * FROM fact WHERE order_item_id IS NOT NULL", ORDER_ITEM, ["order_id", "unit_price", "quantity"])]
+    )
+)
+
 CALENDAR_REFERENCE_SQL = CALENDAR_SQL
 
 REFERENCE_SQL = {
@@ -544,4 +581,7 @@ REFERENCE_SQL = {
     "cancelled_orders_by_month": CANCELLED_ORDERS_BY_MONTH_SQL,
     "order_adjustments": ORDER_ADJUSTMENTS_SQL,
     "revenue_current_vs_historical_country": REVENUE_CURRENT_VS_HISTORICAL_COUNTRY_SQL,
+    "customer_rfm": CUSTOMER_RFM_SQL,
+    "trade_flows": TRADE_FLOWS_SQL,
+    "warehouse_drift": WAREHOUSE_DRIFT_SQL,
 }

@@ -13,11 +13,13 @@ from starload.constants import OP_INSERT, OPEN_END
 from starload.functions.dates import month_label, quarter_label
 from starload.functions.money import SUM_TYPE, line_amount, money_sum
 from starload.operators.calendar import date_lookup
+from starload.operators.keys import with_surrogate_key
 from starload.operators.lookup import point_in_time
 from starload.operators.quality import count_if
 from starload.operators.ranking import running_total, top_k_per_group
 from starload.plans.sales import ORDER, Star, order_lines, read_changes
 from starload.functions.dates import day_or_first, ts_ntz
+from starload.sources.storage import scratch_folder
 
 
 def _with_day(fact: DataFrame, calendar: DataFrame, columns=("year", "month", "quarter", "isweekend", "date")) -> DataFrame:
@@ -300,3 +302,56 @@ def approx_top_products(spark: SparkSession, folder: str, support: float = 0.01)
         F.count(F.lit(1)).alias("est_lines")
     )
     return counts.where(F.col("est_lines") >= F.lit(support * n)).select("product_id", F.col("est_lines").cast("long"))
+
+
+def _score(customers: DataFrame, value: str, name: str, n: int) -> DataFrame:
+    """Add ``name``, 1 to 5, from the share of customers with a smaller ``value``.
+
+    Customers are numbered in order over many tasks; a value's first number
+    says how many are smaller, so equal values score the same.
+    """
+    numbered = with_surrogate_key(customers.select("customer_id", value), "_place", [value, "customer_id"])
+    smaller = numbered.groupBy(value).agg((F.min("_place") - 1).alias("_smaller"))
+    score = (F.floor(5 * F.col("_smaller") / n) + 1).cast("int").alias(name)
+    return customers.join(smaller, value).select(*customers.columns, score)
+
+
+def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ordering customer's last order, orders and revenue, each scored from
+    1 to 5 by the share of customers with a smaller value."""
+    lines = Star.from_folder(spark, folder).lines().withColumn("amount", line_amount("quantity", "unit_price"))
+    customers = lines.groupBy("customer_id").agg(
+        F.max("last_modified").alias("last_order"),
+        F.countDistinct("order_id").cast("long").alias("orders"),
+        money_sum("amount").alias("revenue"),
+    )
+    customers.write.parquet(path := scratch_folder(spark, "rfm"))
+    customers = spark.read.schema(customers.schema).parquet(path)
+    n = max(1, customers.count())
+    for value, name in (("last_order", "recency"), ("orders", "frequency"), ("revenue", "monetary")):
+        customers = _score(customers, value, name, n)
+    return customers
+
+
+def trade_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue from supplier countries to customer countries per year, with
+    subtotals per supplier country (level 2), year (1) and overall (0). Null
+    groups are rows of their own; the level tells them from subtotals."""
+    star = Star.from_folder(spark, folder)
+    x = star.fact_without_key().where(F.col("order_item_id").isNotNull())
+    x = x.join(_version(star.dimension("supplier"), "supplierkey", {"supplier_country": "country"}), "supplierkey", "left")
+    buyer = {"customer_country": "country", "customer_id": "customer_id"}
+    x = x.join(_version(star.dimension("customer"), "customerkey", buyer), "customerkey", "left")
+    groups = ["year", "supplier_country", "customer_country"]
+    # One row per customer and group first: the subtotals then repeat few rows.
+    x = _with_day(x, star.calendar(), ("year",)).groupBy(*groups, "customer_id").agg(
+        F.sum("amount").alias("amount"), F.count("*").alias("n")
+    )
+    totals = x.groupingSets([groups[:k] for k in (3, 2, 1, 0)], *groups).agg(
+        F.grouping_id().alias("left_out"),
+        money_sum("amount").alias("revenue"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("lines"),
+        F.countDistinct("customer_id").cast("long").alias("customers"),
+    )
+    level = (3 - F.bit_count("left_out")).cast("int").alias("level")
+    return totals.select(level, *groups, "revenue", "lines", "customers")

@@ -168,3 +168,26 @@ def test_merge_rejects_versions_without_a_stamp(spark):
     staged = raw.select(*CUSTOMER.staged_columns())
     with pytest.raises(ValueError):
         scd.scd2_merge(base(spark), staged, CUSTOMER)
+
+
+def test_repair_of_repeated_and_stale_rows(spark):
+    import pytest
+
+    from builders import ts
+    from starload.constants import OPEN_END
+    from starload.operators.scd import repair_dimension
+    from starload.plans.sales import CUSTOMER
+
+    def row(key, customer, city, start, end):
+        return (key, customer, "First", None, city, "Land", None, start, end)
+
+    # Made-up versions: a tie in start_date, one empty interval, one key that is never closed.
+    right = [row(1, 7, "a", ts(0), ts(5)), row(4, 7, "b", ts(5), ts(5)), row(9, 7, "c", ts(5), OPEN_END), row(2, 8, "a", ts(1), OPEN_END)]
+    stale = [r[:-1] + (OPEN_END,) for r in right]
+    rows = spark.createDataFrame(right * 3 + stale, CUSTOMER.dimension_schema())
+    once = repair_dimension(rows, CUSTOMER)
+    assert sorted(map(tuple, once.collect())) == sorted(right)
+    assert sorted(map(tuple, repair_dimension(once, CUSTOMER).collect())) == sorted(right)
+    torn = spark.createDataFrame([*right, row(1, 7, "other", ts(0), ts(5))], CUSTOMER.dimension_schema())
+    with pytest.raises(ValueError, match="dimkey"):
+        repair_dimension(torn, CUSTOMER)
