@@ -241,11 +241,9 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     gap = F.zip_with("vector", sums, lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(model.n)), s))
     gap = F.transform(gap, lambda d: F.try_multiply(d, d))
     shares = F.array(*[F.lit(float(e)) for e in model.explained]).cast("array<double>")
-    found = rows.select(
-        "vec_id",
-        F.aggregate(gap, F.lit(0).cast("long"), F.try_add).alias("deviation"),
-        F.posexplode(model.column("vector")).alias("at", "whitened"),
-    )
+    # The distance once for each vector: beside the explode it would be computed for each component.
+    whole = rows.select("vec_id", F.aggregate(gap, F.lit(0).cast("long"), F.try_add).alias("deviation"), model.column("vector").alias("w"))
+    found = whole.select("vec_id", "deviation", F.posexplode("w").alias("at", "whitened"))
     return found.select(
         "vec_id",
         (F.col("at") + 1).cast("int").alias("component"),
