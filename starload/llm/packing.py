@@ -207,6 +207,7 @@ def pack(tokens: DataFrame, window: int = 2048) -> DataFrame:
         return pa.array(np.concatenate([np.zeros(0, np.int64), *(lexical_keys(*_token_ids(s), df, idf, window) for s in slices)]))
 
     def arrange(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer.cache_clear()  # a worker that tokenised before has no more use for its words
         sequences = TaskContext.get().partitionId() << 40
         for batch in batches:
             offsets, ids = _token_ids(batch.column("ids"))
