@@ -173,11 +173,10 @@ def test_tasks_run_by_name_and_resume(spark, tmp_path):
 
 def test_tables_in_another_format(spark, tmp_path):
     changes = small_feeds(spark)
-    results = [load.load_all(spark, changes, str(tmp_path / f), (lsn(5),), fmt=f) for f in ("parquet", "orc")]
-    assert results[0] == results[1] and results[0][1].fact_rows == 1
-    facts = [sorted(load.stored_fact(spark, str(tmp_path / f), f).collect()) for f in ("parquet", "orc")]
-    assert facts[0] == facts[1]
-    assert spark.read.orc(load.staging_path(str(tmp_path / "orc"), "customer", 1)).count() == 1
+    result = load.load_batch(spark, changes, str(tmp_path), 1, fmt="orc")
+    assert (result.fact_rows, result.ok) == (2, True)
+    assert [r.customerkey for r in load.stored_fact(spark, str(tmp_path), "orc").orderBy("factkey").collect()] == [1, 2]
+    assert spark.read.orc(load.staging_path(str(tmp_path), "customer", 1)).count() == 2
 
 
 def test_load_queries_agree_with_the_batch_queries(spark, sf0001):
