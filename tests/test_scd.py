@@ -191,3 +191,12 @@ def test_repair_of_repeated_and_stale_rows(spark):
     torn = spark.createDataFrame([*right, row(1, 7, "other", ts(0), ts(5))], CUSTOMER.dimension_schema())
     with pytest.raises(ValueError, match="dimkey"):
         repair_dimension(torn, CUSTOMER)
+
+
+def test_three_stored_batches_give_the_same_versions(spark, sf0001):
+    from starload.plans import dimensions
+
+    by_batch = dimensions.dim_customer_by_batch(spark, sf0001).collect()
+    whole = dimensions.dim_customer(spark, sf0001).collect()
+    assert sorted(r.dimkey for r in by_batch) == list(range(1, len(whole) + 1))
+    assert sorted((tuple(r)[1:] for r in by_batch), key=repr) == sorted((tuple(r)[1:] for r in whole), key=repr)
