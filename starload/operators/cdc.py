@@ -77,6 +77,14 @@ def txn_max(changes: DataFrame) -> DataFrame:
     )
 
 
+def last_updates(changes: DataFrame) -> DataFrame:
+    """Update images whose operation and command id are both the largest of their
+    transaction, each copy kept."""
+    updates, _ = split_updates(changes)
+    maxima = txn_max(changes).select("start_lsn", F.col("max_operation").alias("operation"), F.col("max_command").alias("command_id"))
+    return updates.join(maxima, ["start_lsn", "operation", "command_id"], "left_semi").select(*changes.columns)
+
+
 def last_after_images(after: DataFrame, group: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per ``group``, the after image with the largest (command_id, seqval).
 
@@ -111,12 +119,8 @@ def compact_changes(changes: DataFrame, spec: EntitySpec, scope: str = "key", op
         return kept.select(*spec.staged_columns())
     if scope == "transaction":
         rows = changes.distinct()
-        updates, others = split_updates(rows)
-        maxima = txn_max(rows).drop("n_rows")
-        survivors = updates.join(maxima, "start_lsn").where(
-            (F.col("operation") == F.col("max_operation")) & (F.col("command_id") == F.col("max_command"))
-        )
-        kept = others.where(F.col("operation").isNotNull()).unionByName(survivors.select(*changes.columns))
+        _, others = split_updates(rows)
+        kept = others.where(F.col("operation").isNotNull()).unionByName(last_updates(rows))
         return kept.select(*spec.staged_columns())
     raise ValueError(f"scope must be 'key' or 'transaction', not {scope!r}")
 

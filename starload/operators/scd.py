@@ -80,6 +80,12 @@ def _chain(rows: DataFrame, spec: EntitySpec, open_end) -> DataFrame:
     return chained.withColumn("end_date", F.coalesce(F.col("_next_start"), ts_ntz(open_end))).drop("_next_start")
 
 
+def untouched_versions(dim: DataFrame, keys: DataFrame, key: str, open_end=OPEN_END) -> DataFrame:
+    """Rows that a merge leaves as they are: closed ones, and open ones of keys
+    that are not among ``keys``."""
+    return closed_versions(dim, open_end).unionByName(current_versions(dim, open_end).join(keys, key, "left_anti"))
+
+
 def number_versions(versions: DataFrame, spec: EntitySpec, offset: int, batch: Column | None = None) -> DataFrame:
     """Give versions dense keys from offset + 1 in (batch, operation, start_lsn,
     command_id, key) order: inserts before updates within a batch."""
@@ -141,9 +147,8 @@ def scd2_merge(
         offset = max_key(dim, "dimkey")
     keyed = number_versions(versions, spec, offset)
     touched = keyed.select(spec.key).distinct()
-    is_open = F.col("end_date") == ts_ntz(open_end)
-    untouched = dim.where(~is_open).unionByName(dim.where(is_open).join(touched, spec.key, "left_anti"))
-    heads = dim.where(is_open).join(touched, spec.key, "left_semi").select(
+    untouched = untouched_versions(dim, touched, spec.key, open_end)
+    heads = current_versions(dim, open_end).join(touched, spec.key, "left_semi").select(
         "dimkey",
         spec.key,
         *spec.payload_names,

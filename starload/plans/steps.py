@@ -22,7 +22,7 @@ from starload.operators import cdc, scd
 from starload.operators.calendar import date_dimension, date_lookup as join_calendar, date_spine as spine
 from starload.operators.keys import max_key as largest_key
 from starload.operators.keys import with_surrogate_key
-from starload.operators.lookup import point_in_time
+from starload.operators.lookup import point_in_time_merge
 from starload.plans import load
 from starload.plans.sales import (
     CUSTOMER,
@@ -158,16 +158,7 @@ def fact_projection(spark: SparkSession, folder: str) -> DataFrame:
 
 def cdc_last_update(spark: SparkSession, folder: str) -> DataFrame:
     """Order line update images equal to both maxima of their transaction."""
-    changes = read_changes(spark, folder, ORDER_ITEM)
-    updates, _ = cdc.split_updates(changes)
-    maxima = cdc.txn_max(changes)
-    return updates.join(
-        maxima,
-        (updates["start_lsn"] == maxima["start_lsn"])
-        & (updates["operation"] == maxima["max_operation"])
-        & (updates["command_id"] == maxima["max_command"]),
-        "left_semi",
-    )
+    return cdc.last_updates(read_changes(spark, folder, ORDER_ITEM))
 
 
 def scd2_untouched(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,10 +167,8 @@ def scd2_untouched(spark: SparkSession, folder: str) -> DataFrame:
     star = _two_batches(spark, folder)
     if star.n_batches == 1:
         return scd.closed_versions(star.dimension("customer"))
-    before = star.dimension("customer", 1)
-    touched = star.staged_batch("customer", 2).where(F.col("operation").isin(2, 4)).select("customer_id").distinct()
-    open_rows = scd.current_versions(before)
-    return scd.closed_versions(before).unionByName(open_rows.join(touched, "customer_id", "left_anti"))
+    touched = cdc.route_by_operation(star.staged_batch("customer", 2), [2, 4])
+    return scd.untouched_versions(star.dimension("customer", 1), touched.select("customer_id"), "customer_id")
 
 
 def scd2_close(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,7 +190,7 @@ def _lines(spark: SparkSession, folder: str) -> tuple[Star, DataFrame]:
 def pit_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines with the customer version valid at the order's stamp."""
     star, lines = _lines(spark, folder)
-    return point_in_time(lines, star.dimension("customer"), "customer_id", "last_modified", {"customerkey": "dimkey"})
+    return point_in_time_merge(lines, star.dimension("customer"), "customer_id", "last_modified", {"customerkey": "dimkey"})
 
 
 def date_lookup(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,7 +203,7 @@ def pit_product(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines with the product version valid at the order's stamp and
     that version's supplier."""
     star, lines = _lines(spark, folder)
-    return point_in_time(
+    return point_in_time_merge(
         lines, star.dimension("product"), "product_id", "last_modified",
         {"productkey": "dimkey", "version_supplier_id": "supplier_id"},
     )
@@ -225,7 +214,7 @@ def pit_supplier(spark: SparkSession, folder: str) -> DataFrame:
     valid at the same instant."""
     star = Star.from_folder(spark, folder)
     with_product = pit_product(spark, folder)
-    return point_in_time(
+    return point_in_time_merge(
         with_product, star.dimension("supplier"), "version_supplier_id", "last_modified",
         {"supplierkey": "dimkey"}, dim_key="supplier_id",
     )
@@ -258,12 +247,8 @@ def cdc_union_distinct(spark: SparkSession, folder: str) -> DataFrame:
     """Surviving update images of each transaction united with all other
     customer rows, exact duplicates removed."""
     changes = read_changes(spark, folder, CUSTOMER)
-    updates, others = cdc.split_updates(changes)
-    maxima = cdc.txn_max(changes).drop("n_rows")
-    survivors = updates.join(maxima, "start_lsn").where(
-        (F.col("operation") == F.col("max_operation")) & (F.col("command_id") == F.col("max_command"))
-    ).select(*changes.columns)
-    return cdc.union_distinct(survivors, others.where(F.col("operation").isNotNull()))
+    _, others = cdc.split_updates(changes)
+    return cdc.union_distinct(cdc.last_updates(changes), others.where(F.col("operation").isNotNull()))
 
 
 def scd2_union(spark: SparkSession, folder: str) -> DataFrame:
