@@ -150,17 +150,23 @@ def _keys_before(spark: SparkSession, root: str, batch_id: int, task: str) -> in
     return mark.max_key
 
 
+def store_staged(rows: DataFrame, root: str, entity: str, batch_id: int, fmt: str = "parquet") -> None:
+    """Write one entity's staged batch, and beside it the rows staging must not use."""
+    tables.write_table(cdc.quarantine(rows), staging_path(root, entity, batch_id, "quarantine"), fmt)
+    tables.write_table(stage(rows, SPECS[entity]).sortWithinPartitions("start_lsn"), staging_path(root, entity, batch_id), fmt)
+
+
 def _staging(spark: SparkSession, feeds: dict[str, DataFrame], root: str, batch_id: int, cuts: Sequence, fmt: str) -> dict:
     lo, hi = batch_range(cuts, batch_id)
     for spec in ENTITIES:
-        rows = feeds[spec.name].where(cdc.lsn_range(lo, hi))
-        tables.write_table(cdc.quarantine(rows), staging_path(root, spec.name, batch_id, "quarantine"), fmt)
-        tables.write_table(stage(rows, spec).sortWithinPartitions("start_lsn"), staging_path(root, spec.name, batch_id), fmt)
+        store_staged(feeds[spec.name].where(cdc.lsn_range(lo, hi)), root, spec.name, batch_id, fmt)
     every = union_all(staged_batch(spark, root, s.name, batch_id, fmt).select("operation") for s in ENTITIES)
     return {"rows_stored": every.count()}
 
 
-def _dimension(spark: SparkSession, root: str, batch_id: int, entity: str, fmt: str) -> dict:
+def merge_dimension(spark: SparkSession, root: str, batch_id: int, entity: str, fmt: str = "parquet") -> dict:
+    """Merge a staged batch into the dimension's previous snapshot and store the
+    next one; returns its counts."""
     spec = SPECS[entity]
     offset = _keys_before(spark, root, batch_id, f"dim{entity}")
     previous = stored_dimension(spark, root, entity, batch_id - 1, fmt)
@@ -224,7 +230,7 @@ def run_task(
     elif task == "factorderitem":
         stored = _fact(spark, root, batch_id, fmt)
     else:
-        stored = _dimension(spark, root, batch_id, task.removeprefix("dim"), fmt)
+        stored = merge_dimension(spark, root, batch_id, task.removeprefix("dim"), fmt)
     write_mark(spark, root, batch_id, task, run, finished=True, **stored)
 
 

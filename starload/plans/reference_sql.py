@@ -504,6 +504,24 @@ TRADE_FLOWS_SQL = _with_star(
 )
 
 
+SALES_FLAT_SQL = _with_star(
+    """SELECT factkey, order_id, order_item_id, order_number, f.unit_price, quantity, amount, d.date, d.year, d.quarter, d.month,
+      c.customer_id, c.city AS customer_city, c.country AS customer_country, p.product_id, p.product_name, p.package,
+      p.unit_price AS list_price, s.supplier_id, s.company_name AS supplier_name, s.country AS supplier_country
+    FROM fact f LEFT JOIN d_date d ON d.dimkey = f.datekey LEFT JOIN d_customer c ON c.dimkey = f.customerkey
+    LEFT JOIN d_product p ON p.dimkey = f.productkey LEFT JOIN d_supplier s ON s.dimkey = f.supplierkey"""
+)
+
+ERASE_DELETED_CUSTOMERS_SQL = _with_star(
+    """SELECT dimkey, d.customer_id, CASE WHEN NOT erased THEN first_name END AS first_name,
+      CASE WHEN NOT erased THEN last_name END AS last_name, CASE WHEN NOT erased THEN city END AS city, country,
+      CASE WHEN NOT erased THEN phone END AS phone, start_date, end_date, erased
+    FROM d_customer d JOIN (
+      SELECT id, arg_max(operation, (start_lsn, seqval, operation)) = 1 AS erased
+      FROM cdc_customer WHERE operation IN (1, 2, 4) GROUP BY id) e ON e.id = d.customer_id"""
+)
+
+
 def _drift_sql(entity: str, warehouse: str, spec: EntitySpec, columns: list[str]) -> str:
     flags = ", ".join(f"CASE WHEN bool_or(w.{c} IS DISTINCT FROM s.{c}) THEN '{c}' END" for c in columns)
     return f"""SELECT * FROM (
@@ -583,5 +601,7 @@ REFERENCE_SQL = {
     "revenue_current_vs_historical_country": REVENUE_CURRENT_VS_HISTORICAL_COUNTRY_SQL,
     "customer_rfm": CUSTOMER_RFM_SQL,
     "trade_flows": TRADE_FLOWS_SQL,
+    "sales_flat": SALES_FLAT_SQL,
+    "erase_deleted_customers": ERASE_DELETED_CUSTOMERS_SQL,
     "warehouse_drift": WAREHOUSE_DRIFT_SQL,
 }

@@ -6,7 +6,7 @@ are those in force when the order was placed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.constants import OP_INSERT, OPEN_END
@@ -20,6 +20,7 @@ from starload.operators.ranking import running_total, top_k_per_group
 from starload.plans.sales import ORDER, Star, order_lines, read_changes
 from starload.functions.dates import day_or_first, ts_ntz
 from starload.sources.storage import scratch_folder
+from starload.sources.tables import table_scan, write_table
 
 
 def _with_day(fact: DataFrame, calendar: DataFrame, columns=("year", "month", "quarter", "isweekend", "date")) -> DataFrame:
@@ -355,3 +356,58 @@ def trade_flows(spark: SparkSession, folder: str) -> DataFrame:
     )
     level = (3 - F.bit_count("left_out")).cast("int").alias("level")
     return totals.select(level, *groups, "revenue", "lines", "customers")
+
+
+SALES_FLAT_COLUMNS = [
+    *["factkey", "order_id", "order_item_id", "order_number", "unit_price", "quantity", "amount", "date", "year", "quarter", "month"],
+    *["customer_id", "customer_city", "customer_country", "product_id", "product_name", "package", "list_price"],
+    *["supplier_id", "supplier_name", "supplier_country"],
+]
+
+
+def sales_flat(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """The whole star as one wide table for reporting tools: each fact row with its
+    day and its customer, product and supplier as they stood when ordering. It is
+    written to ``path``, partitioned by year; a rerun replaces it."""
+    star, path = Star.from_folder(spark, folder), path or scratch_folder(spark, "flat")
+    parties = {
+        "customer": {"customer_id": "customer_id", "customer_city": "city", "customer_country": "country"},
+        "product": {"product_id": "product_id", "product_name": "product_name", "package": "package", "list_price": "unit_price"},
+        "supplier": {"supplier_id": "supplier_id", "supplier_name": "company_name", "supplier_country": "country"},
+    }
+    x = _with_day(star.fact(), star.calendar(), ("date", "year", "quarter", "month"))
+    for entity, columns in parties.items():
+        x = x.join(_version(star.dimension(entity), f"{entity}key", columns), f"{entity}key", "left")
+    x = x.select(*SALES_FLAT_COLUMNS)
+    write_table(x.hint("rebalance", "year"), path, partition_col="year")
+    return table_scan(spark, path, schema=x.schema).select(*SALES_FLAT_COLUMNS)
+
+
+def demand_forecast(spark: SparkSession, folder: str, months: int = 12, ahead: int = 3) -> DataFrame:
+    """Each product's expected quantity in the ``ahead`` months after the last one
+    with an order, and in the last ``ahead`` months as they would have been forecast.
+
+    The forecast is the mean of the ``months`` months before the forecast period,
+    or of those since the product's first sale. Months without a sale count as 0.
+    """
+    lines = Star.from_folder(spark, folder).lines()
+    number = F.year("last_modified") * 12 + F.month("last_modified") - 1
+    latest = lines.agg(F.max(number)).first()[0] or 0
+    sold = lines.where("order_item_id is not null").groupBy("product_id", number.alias("m")).agg(F.sum("quantity").alias("quantity"))
+
+    def mean_before(start: int) -> Column:
+        recent = F.sum(F.when(F.col("m").between(start - months, start - 1), F.col("quantity")))
+        return F.coalesce(recent, F.lit(0)) / F.least(F.lit(months), start - F.min("m"))
+
+    def period(start: int, held_out: bool) -> list[Column]:
+        """One entry for each month of the period; null if the product is new."""
+        forecast = F.when(F.min("m") < start, mean_before(start))
+        rows = []
+        for m in range(start, start + ahead):
+            demand = F.coalesce(F.sum(F.when(F.col("m") == m, F.col("quantity"))), F.lit(0)) if held_out else F.lit(None)
+            day = F.make_date(F.lit(m // 12), F.lit(m % 12 + 1), F.lit(1))
+            rows.append(F.struct(day.alias("month"), F.lit(held_out).alias("held_out"), demand.cast("long").alias("demand"), forecast.cast("double").alias("forecast")))
+        return rows
+
+    rows = F.array(*period(latest - ahead + 1, True), *period(latest + 1, False))
+    return sold.groupBy("product_id").agg(rows.alias("rows")).select("product_id", F.inline("rows")).where("forecast is not null")

@@ -9,13 +9,15 @@ rerun replaces only that partition.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from starload.schema import conform, empty
 
 
-def table_scan(spark: SparkSession, path: str, fmt: str = "parquet", schema: T.StructType | None = None) -> DataFrame:
+def table_scan(spark: SparkSession, path: str, fmt: str = "parquet", schema: T.StructType | str | None = None) -> DataFrame:
     """Load a stored table by path."""
     reader = spark.read.format(fmt)
     if schema is not None:
@@ -104,3 +106,34 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_col: s
     if partition_col:
         w = w.partitionBy(partition_col)
     w.save(path)
+
+
+def rewrite_table(
+    spark: SparkSession,
+    path: str,
+    aside: str,
+    change: Callable[[DataFrame], DataFrame],
+    schema: T.StructType,
+    fmt: str = "parquet",
+) -> None:
+    """Replace the stored table at ``path`` by ``change`` of itself.
+
+    The new rows are first written whole to ``aside`` and then copied over the
+    table. A small mark says that the copying has begun: after a stop, the next
+    call restores the table from ``aside`` before it applies ``change``, which
+    must therefore give the same rows when applied twice. ``aside`` stays and
+    holds what the table holds.
+    """
+    mark = f"{aside}-copying"
+
+    def copy_back() -> None:
+        write_table(spark.createDataFrame([(True,)], "copying boolean").coalesce(1), mark)
+        write_table(table_scan(spark, aside, fmt, schema), path, fmt)
+        write_table(spark.createDataFrame([(False,)], "copying boolean").coalesce(1), mark)
+
+    if is_complete(spark, mark) and table_scan(spark, mark, schema="copying boolean").first().copying:
+        copy_back()
+    if not is_complete(spark, path, fmt):
+        raise FileNotFoundError(f"there is no complete table at {path}")
+    write_table(change(table_scan(spark, path, fmt, schema)), aside, fmt)
+    copy_back()
