@@ -172,6 +172,11 @@ def merge_dimension(spark: SparkSession, root: str, batch_id: int, entity: str,
     previous = stored_dimension(spark, root, entity, batch_id - 1, fmt)
     merged = scd2_merge(previous, staged_batch(spark, root, entity, batch_id, fmt), spec, offset=offset, validate=False)
     tables.write_snapshot(merged, root, f"dim_{entity}", batch_id, sort_by=["dimkey"], fmt=fmt)
+    return dimension_counts(spark, root, batch_id, entity, fmt)
+
+
+def dimension_counts(spark: SparkSession, root: str, batch_id: int, entity: str, fmt: str = "parquet") -> dict:
+    """What the mark of a stored snapshot says."""
     counts = stored_dimension(spark, root, entity, batch_id, fmt).agg(
         F.count("*").alias("rows_stored"),
         F.count_if(F.col("end_date") == ts_ntz(OPEN_END)).alias("open_rows"),

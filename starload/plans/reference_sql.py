@@ -522,6 +522,25 @@ ERASE_DELETED_CUSTOMERS_SQL = _with_star(
 )
 
 
+PLACEHOLDER_MEMBERS_SQL = _with_star(
+    f"""SELECT r.entity, r.id, any_value(m.top) + row_number() OVER (PARTITION BY r.entity ORDER BY r.id) AS dimkey,
+      min(r.ts) AS start_date, coalesce(any_value(v.first), {OPEN_END_SQL}) AS end_date, count(*) AS fact_rows
+    FROM (
+      SELECT 'customer' AS entity, customer_id AS id, ts FROM resolved WHERE customerkey IS NULL
+      UNION ALL SELECT 'product', product_id, ts FROM resolved WHERE productkey IS NULL
+      UNION ALL SELECT 'supplier', p.supplier_id, ts FROM resolved x JOIN d_product p ON p.dimkey = x.productkey WHERE supplierkey IS NULL) r
+    LEFT JOIN (
+      SELECT 'customer' AS entity, customer_id AS id, min(start_date) AS first FROM d_customer GROUP BY 2
+      UNION ALL SELECT 'product', product_id, min(start_date) FROM d_product GROUP BY 2
+      UNION ALL SELECT 'supplier', supplier_id, min(start_date) FROM d_supplier GROUP BY 2) v ON v.entity = r.entity AND v.id = r.id
+    JOIN (
+      SELECT 'customer' AS entity, coalesce(max(dimkey), 0) AS top FROM d_customer
+      UNION ALL SELECT 'product', coalesce(max(dimkey), 0) FROM d_product
+      UNION ALL SELECT 'supplier', coalesce(max(dimkey), 0) FROM d_supplier) m ON m.entity = r.entity
+    WHERE r.id IS NOT NULL GROUP BY r.entity, r.id"""
+)
+
+
 def _drift_sql(entity: str, warehouse: str, spec: EntitySpec, columns: list[str]) -> str:
     flags = ", ".join(f"CASE WHEN bool_or(w.{c} IS DISTINCT FROM s.{c}) THEN '{c}' END" for c in columns)
     return f"""SELECT * FROM (
@@ -602,6 +621,7 @@ REFERENCE_SQL = {
     "customer_rfm": CUSTOMER_RFM_SQL,
     "trade_flows": TRADE_FLOWS_SQL,
     "sales_flat": SALES_FLAT_SQL,
+    "placeholder_members": PLACEHOLDER_MEMBERS_SQL,
     "erase_deleted_customers": ERASE_DELETED_CUSTOMERS_SQL,
     "warehouse_drift": WAREHOUSE_DRIFT_SQL,
 }
