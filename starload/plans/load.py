@@ -41,11 +41,9 @@ from starload.plans.sales import (
     ORDER_ITEM,
     SPECS,
     fact_rows,
-    number_lines,
-    order_lines,
+    keyed_lines,
     read_changes,
     read_feeds,
-    resolve_keys,
     stage,
 )
 from starload.plans.staging import median_lsn
@@ -192,9 +190,9 @@ def _calendar(spark: SparkSession, root: str, fmt: str) -> dict:
 
 def _fact(spark: SparkSession, root: str, batch_id: int, fmt: str) -> dict:
     orders, items = (staged_batch(spark, root, e, batch_id, fmt) for e in ("order", "order_item"))
-    dims = [stored_dimension(spark, root, e, batch_id, fmt) for e in ("customer", "product", "supplier")]
+    dims = {s.name: stored_dimension(spark, root, s.name, batch_id, fmt) for s in DIMENSIONS}
     offset = _keys_before(spark, root, batch_id, "factorderitem")
-    resolved = resolve_keys(number_lines(order_lines(orders, items), offset), *dims, stored_calendar(spark, root, fmt))
+    resolved = keyed_lines(orders, items, dims, stored_calendar(spark, root, fmt), offset)
     tables.write_partition(conform(fact_rows(resolved, batch_id), FACT_SCHEMA), fact_path(root), fmt=fmt)
 
     written = stored_fact(spark, root, fmt).where(F.col("batch_id") == batch_id)
