@@ -9,7 +9,7 @@ in a later batch, the merge closes the placeholder like any other open row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.constants import OPEN_END
@@ -18,7 +18,7 @@ from starload.operators.keys import with_surrogate_key
 from starload.operators.lookup import point_in_time
 from starload.plans import load
 from starload.plans.common import union_all
-from starload.plans.sales import DIMENSIONS, order_lines, read_feeds
+from starload.plans.sales import DIMENSIONS, FACT_SCHEMA, fact_rows, keyed_lines, order_lines, read_feeds
 from starload.schema import conform
 from starload.sources import tables
 from starload.sources.storage import scratch_folder
@@ -43,12 +43,33 @@ def unanswered(lines: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     return rows.groupBy("entity", "id").agg(F.min(ts).alias("start_date"), F.count("*").alias("fact_rows"))
 
 
+def lacks_key(fact: DataFrame) -> Column:
+    """Fact rows without a customer, or with a line but no product or supplier."""
+    line = fact.order_item_id.isNotNull() & (fact.productkey.isNull() | fact.supplierkey.isNull())
+    return fact.customerkey.isNull() | line
+
+
+def _fact_of(spark: SparkSession, root: str, batch_id: int, fmt: str) -> DataFrame:
+    return load.stored_fact(spark, root, fmt).where(F.col("batch_id") == batch_id)
+
+
+def _open_orders(spark: SparkSession, root: str, batch_id: int, fmt: str) -> tuple[DataFrame, DataFrame]:
+    """The staged orders and lines of the orders that have fact rows without a key."""
+    fact = _fact_of(spark, root, batch_id, fmt)
+    ids = fact.where(lacks_key(fact)).select("order_id").distinct()
+    staged = (load.staged_batch(spark, root, e, batch_id, fmt) for e in ("order", "order_item"))
+    orders, items = (rows.join(ids, "order_id", "left_semi") for rows in staged)
+    return orders, items
+
+
 def placeholders(spark: SparkSession, root: str, batch_id: int, fmt: str = "parquet") -> DataFrame:
-    """The placeholder versions that a stored batch needs, numbered above each
+    """The placeholder versions that a loaded batch needs, numbered above each
     dimension's keys in id order."""
     dims = {s.name: load.stored_dimension(spark, root, s.name, batch_id, fmt) for s in DIMENSIONS}
-    lines = order_lines(*[load.staged_batch(spark, root, e, batch_id, fmt) for e in ("order", "order_item")])
-    missing, parts = unanswered(lines, dims), []
+    path = scratch_folder(spark, "unanswered")
+    found = unanswered(order_lines(*_open_orders(spark, root, batch_id, fmt)), dims)
+    tables.write_table(found, path)
+    missing, parts = tables.table_scan(spark, path, schema=found.schema), []
     for spec in DIMENSIONS:
         first = dims[spec.name].groupBy(F.col(spec.key).alias("id")).agg(F.min("start_date").alias("first"))
         rows = missing.where(F.col("entity") == spec.name).join(first, "id", "left")
@@ -57,6 +78,33 @@ def placeholders(spark: SparkSession, root: str, batch_id: int, fmt: str = "parq
     return union_all(parts).select("entity", "id", "dimkey", "start_date", "end_date", "fact_rows")
 
 
+def fill_keys(spark: SparkSession, root: str, batch_id: int, aside: str, fmt: str = "parquet") -> None:
+    """Fill the null keys of a batch's stored fact rows from its stored dimensions.
+    All else stays as it is.
+
+    The rows are first written whole to ``aside``. The fact's mark is taken back
+    while they are copied over the stored ones; after a stop, the next call copies
+    them again.
+    """
+    task = "factorderitem"
+    mark = spark.read.schema(load.MARK_SCHEMA).parquet(load.mark_path(root, batch_id, task)).first()
+    if mark.rows_stored is None:
+        raise FileNotFoundError(f"the fact of batch {batch_id} is not stored under {root}")
+    if mark.finished:
+        fact = _fact_of(spark, root, batch_id, fmt)
+        missing = fact.where(lacks_key(fact))
+        orders, items = _open_orders(spark, root, batch_id, fmt)
+        before = fact.groupBy("order_id").agg((F.min("factkey") - 1).alias("_before"))
+        dims = {s.name: load.stored_dimension(spark, root, s.name, batch_id, fmt) for s in DIMENSIONS}
+        found = keyed_lines(orders, items, dims, load.stored_calendar(spark, root, fmt), before=before)
+        found = fact_rows(found, batch_id).join(missing.select("factkey"), "factkey", "left_semi")
+        tables.write_table(fact.where(~lacks_key(fact)).unionByName(conform(found, FACT_SCHEMA)), aside, fmt)
+    stored = {name: mark[name] for name in ("rows_stored", "max_key", "late_lines", "ok")}
+    load.write_mark(spark, root, batch_id, task, mark.run, False, **stored)
+    tables.write_partition(tables.table_scan(spark, aside, fmt, FACT_SCHEMA), load.fact_path(root), fmt=fmt)
+    load.write_mark(spark, root, batch_id, task, mark.run, True, **stored)
+
+
 def add_placeholders(spark: SparkSession, root: str, batch_id: int, fmt: str = "parquet") -> DataFrame:
     """Store a loaded batch's placeholders in its dimension snapshots, fill the null
     keys of its fact rows and return the placeholders.
@@ -80,7 +128,7 @@ def add_placeholders(spark: SparkSession, root: str, batch_id: int, fmt: str = "
         tables.rewrite_table(spark, stored, aside, extend, schema, fmt)
         run = load.read_mark(spark, root, batch_id, task).run
         load.write_mark(spark, root, batch_id, task, run, True, **load.dimension_counts(spark, root, batch_id, spec.name, fmt))
-    load.run_task(spark, {}, root, batch_id, "factorderitem", fmt=fmt)
+    fill_keys(spark, root, batch_id, f"{path}-fact", fmt)
     return added
 
 
