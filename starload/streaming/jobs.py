@@ -34,8 +34,8 @@ from starload.plans.sales import (
     ORDER_ITEM,
     EntitySpec,
     fact_rows,
-    order_lines,
-    resolve_keys,
+    keyed_lines,
+    stored_inserts,
 )
 from starload.schema import conform
 from starload.sources import tables
@@ -260,10 +260,8 @@ def stream_fact_order_item(spark: SparkSession, folder: str, root: str | None =
     for spec in (*DIMENSIONS, ORDER, ORDER_ITEM):
         stage_stream(spark, f"{folder.rstrip('/')}/{spec.table}.parquet", spec, root, max_files)
     dims = {s.name: build_dimension(staged_from_log(spark, root, s), s) for s in DIMENSIONS}
-    lines = order_lines(staged_from_log(spark, root, ORDER), staged_from_log(spark, root, ORDER_ITEM))
-    resolved = resolve_keys(lines, dims["customer"], dims["product"], dims["supplier"], date_dimension(spark))
-    rows = fact_rows(resolved, 1).drop("batch_id")
-    keyed = with_surrogate_key(rows, "factkey", [F.col("order_id"), F.col("order_item_id").asc_nulls_first()])
+    orders, items = (stored_inserts(staged_from_log(spark, root, s), s) for s in (ORDER, ORDER_ITEM))
+    keyed = fact_rows(keyed_lines(orders, items, dims, date_dimension(spark)), 1)
     return keyed.select(
         "factkey", "order_id", "order_item_id", "order_number", "unit_price", "quantity", "amount",
         "total_amount", "datekey", "customerkey", "productkey", "supplierkey",
