@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from starload.operators.keys import max_key, with_surrogate_key
+from starload.operators.keys import max_key, with_rows_before, with_surrogate_key
 
 
 def test_keys_are_dense_ordered_and_repeatable(spark):
@@ -27,3 +27,12 @@ def test_empty_input_and_max_key(spark):
     empty = spark.createDataFrame([], "a int")
     assert with_surrogate_key(empty, "k", ["a"]).count() == 0
     assert max_key(empty.withColumn("k", F.lit(1).cast("long")), "k") == 0
+
+
+def test_rows_before_each_group(spark):
+    sizes = {g: g % 5 + 1 for g in range(0, 3000, 7)}
+    want, before = {}, 100
+    for g, n in sizes.items():
+        want[g], before = before, before + n
+    groups = spark.createDataFrame(list(sizes.items()), "g long, n long").orderBy(F.rand(1))
+    assert {r.g: r.b for r in with_rows_before(groups, "b", "g", "n", 100).collect()} == want

@@ -8,6 +8,7 @@ import pytest
 
 from builders import ts
 from starload.operators.lookup import point_in_time, point_in_time_merge
+from starload.plans.sales import supplied_products
 
 DIM = "dimkey long, id long, name string, start_date timestamp_ntz, end_date timestamp_ntz"
 
@@ -49,3 +50,21 @@ def test_rows_do_not_meet_all_versions_of_their_key(spark):
     plan = point_in_time_merge(rows, dim, "k", "at", {"found": "dimkey"}, "id")._jdf.queryExecution().optimizedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join" in line]
     assert len(joins) == 1 and "_piece" in joins[0]
+
+
+def test_product_versions_carry_their_supplier(spark):
+    """One lookup finds what two in a row find, also where a supplier has no version."""
+    version = "dimkey long, product_id long, supplier_id long, start_date timestamp_ntz, end_date timestamp_ntz"
+    products = spark.createDataFrame(
+        [(1, 1, 7, ts(0), ts(10)), (2, 1, 8, ts(10), ts(30)), (3, 2, 9, ts(0), ts(30)), (4, 3, None, ts(0), ts(30))], version
+    )
+    suppliers = spark.createDataFrame(
+        [(1, 7, ts(2), ts(4)), (2, 7, ts(4), ts(4)), (3, 7, ts(6), ts(30)), (4, 8, ts(0), ts(20))],
+        "dimkey long, supplier_id long, start_date timestamp_ntz, end_date timestamp_ntz",
+    )
+    lines = spark.createDataFrame([(p, ts(t)) for p in (1, 2, 3, 4) for t in range(32)], "product_id long, at timestamp_ntz")
+    two = point_in_time(lines, products, "product_id", "at", {"productkey": "dimkey", "supplier_id": "supplier_id"})
+    two = point_in_time(two, suppliers, "supplier_id", "at", {"supplierkey": "dimkey"}).drop("supplier_id")
+    both = supplied_products(products, suppliers, {"supplier_version": "dimkey"})
+    one = point_in_time(lines, both, "product_id", "at", {"productkey": "dimkey", "supplierkey": "supplier_version"})
+    assert sorted(one.collect(), key=repr) == sorted(two.collect(), key=repr)
