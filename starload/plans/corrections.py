@@ -20,6 +20,7 @@ before its order waits there, and a deleted order leaves the stamp of its insert
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,9 +30,10 @@ from starload.constants import OP_DELETE, OP_INSERT
 from starload.functions.money import line_amount
 from starload.operators import cdc
 from starload.operators.keys import with_surrogate_key
+from starload.operators.lookup import point_in_time
 from starload.plans import load
-from starload.plans.common import union_all
-from starload.plans.sales import DIMENSIONS, FACT_SCHEMA, MONEY, read_feeds, resolve_keys
+from starload.plans.common import at_once, union_all
+from starload.plans.sales import DIMENSIONS, FACT_SCHEMA, MONEY, read_feeds, resolve_line_keys
 from starload.schema import conform, empty
 from starload.sources import tables
 from starload.sources.storage import scratch_folder
@@ -111,6 +113,29 @@ def _moved_versions(spark: SparkSession, root: str, batch_id: int, state: DataFr
     )
 
 
+def _stored(rows: DataFrame, root: str, table: str, batch_id: int) -> DataFrame:
+    """``rows`` written under ``root``, so that later steps read them and do not
+    compute them anew."""
+    path = f"{root.rstrip('/')}/{table}/batch={batch_id}"
+    tables.write_table(rows, path)
+    return tables.table_scan(rows.sparkSession, path, schema=rows.schema)
+
+
+def _last_changes(changes: dict[str, DataFrame], root: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """The last image of every line and order that the batch changed. ``new`` is
+    the order's header after it, ``new_ts`` the stamp of its last insert."""
+    header = ["order_number", "customer_id", "total_amount"]
+    insert = F.when(F.col("operation") == OP_INSERT, F.struct(*cdc.LOG_ORDER, "last_modified"))
+    orders = cdc.last_images(changes["order"], header, {"insert": F.max(insert)}).select(
+        F.col("id").alias("order_id"),
+        F.struct((F.col("operation") != OP_DELETE).alias("live"), *header).alias("new"),
+        F.col("insert").isNotNull().alias("inserted"),
+        F.col("insert.last_modified").alias("new_ts"),
+    )
+    lines = cdc.last_images(changes["order_item"], ["order_id", *LINE[1:]]).select(F.col("id").alias("order_item_id"), "operation", "order_id", *LINE[1:])
+    return tuple(at_once([partial(_stored, lines, root, "fact_line_changes", batch_id), partial(_stored, orders, root, "fact_order_changes", batch_id)]))
+
+
 def correct_batch(
     spark: SparkSession,
     feeds: dict[str, DataFrame],
@@ -128,53 +153,54 @@ def correct_batch(
     offset = load.read_mark(spark, root, batch_id - 1, TASK).max_key if batch_id > 1 else 0
     load.write_mark(spark, root, batch_id, TASK, 1, finished=False)
 
-    inserts = changes["order"].where(F.col("operation") == OP_INSERT)
-    stamps = cdc.last_images(inserts, ["last_modified"]).select("id", F.lit(True).alias("inserted"), F.col("last_modified").alias("new_ts"))
-    orders = cdc.last_images(changes["order"], ["order_number", "customer_id", "total_amount"]).join(stamps, "id", "left")
-    orders = orders.select(
-        F.col("id").alias("order_id"),
-        F.struct((F.col("operation") != OP_DELETE).alias("live"), "order_number", "customer_id", "total_amount").alias("new"),
-        "inserted",
-        "new_ts",
-    )
-    lines = cdc.last_images(changes["order_item"], ["order_id", *LINE[1:]]).withColumnRenamed("id", "order_item_id")
-
+    lines, orders = _last_changes(changes, root, batch_id)
     touched = [orders.select("order_id"), lines.select("order_id")]
-    touched.append(previous.join(lines.select("order_item_id"), "order_item_id", "left_semi").select("order_id"))
     if batch_id > 1:
+        touched.append(previous.join(lines.select("order_item_id"), "order_item_id", "left_semi").select("order_id"))
         touched.append(_moved_versions(spark, root, batch_id, previous, dims))
-    path = f"{root.rstrip('/')}/fact_touched_orders/batch={batch_id}"
-    tables.write_table(union_all(touched).where("order_id is not null").distinct(), path)
-    ids = spark.read.schema("order_id long").parquet(path)
+    ids = _stored(union_all(touched).where("order_id is not null").distinct(), root, "fact_touched_orders", batch_id)
+    old = previous
+    if batch_id > 1:
+        old = _stored(previous.join(ids, "order_id", "left_semi"), root, "fact_replaced_rows", batch_id)
 
-    old = previous.join(ids, "order_id", "left_semi")
-    known = old.where("live is not null").groupBy("order_id").agg(F.max(F.struct(*HEADER)).alias("old"))
+    # What belongs to an order is found before its lines join it. A row's key stays
+    # with its line, and that of an order without lines with the order.
+    own_key = F.max(F.when(F.col("live") & F.col("order_item_id").isNull(), F.col("factkey"))).alias("own_key")
+    known = old.where("live is not null").groupBy("order_id").agg(F.max(F.struct(*HEADER)).alias("old"), own_key)
     headers = known.join(orders, "order_id", "full").select(
         "order_id",
         *[F.when(F.col("new").isNotNull(), F.col("new")[c]).otherwise(F.col("old")[c]).alias(c) for c in HEADER[:-1]],
         F.when(F.col("inserted"), F.col("new_ts")).otherwise(F.col("old.ts")).alias("ts"),
+        "own_key",
     )
-    kept = old.where("order_item_id is not null").join(lines.select("order_item_id"), "order_item_id", "left_anti")
-    now = kept.select("order_id", *LINE).unionByName(lines.where(F.col("operation") != OP_DELETE).select("order_id", *LINE))
-    rows = headers.join(now.where("order_id is not null"), "order_id", "full")
-    rows = resolve_keys(rows, dims["customer"], dims["product"], dims["supplier"], load.stored_calendar(spark, root), ts="ts")
-
-    keys = old.where("live").select(F.col("order_id").alias("o"), F.col("order_item_id").alias("i"), "factkey")
-    rows = rows.join(keys, (F.col("order_id") == F.col("o")) & F.col("order_item_id").eqNullSafe(F.col("i")), "left").drop("o", "i")
-    is_new = F.coalesce(F.col("live"), F.lit(False)) & F.col("factkey").isNull()
-    order = ["order_id", F.col("order_item_id").asc_nulls_first()]
-    numbered = with_surrogate_key(rows.where(is_new).drop("factkey"), "factkey", order, offset)
-    computed = conform(rows.where(~is_new), STATE_SCHEMA).unionByName(conform(numbered, STATE_SCHEMA))
+    headers = point_in_time(headers, dims["customer"], "customer_id", "ts", {"customerkey": "dimkey"})
+
+    stored_lines = old.where("order_item_id is not null").withColumn("line_key", F.when(F.col("live"), F.col("factkey")))
+    kept = stored_lines.join(lines.select("order_item_id"), "order_item_id", "left_anti")
+    keys = stored_lines.select("order_id", "order_item_id", "line_key")
+    changed = lines.where((F.col("operation") != OP_DELETE) & F.col("order_id").isNotNull()).join(keys, ["order_id", "order_item_id"], "left")
+    now = kept.select("order_id", *LINE, "line_key").unionByName(changed.select("order_id", *LINE, "line_key"))
+    rows = headers.join(now, "order_id", "full")
+    rows = resolve_line_keys(rows, dims["product"], dims["supplier"], load.stored_calendar(spark, root), ts="ts")
+
+    # New rows come first, so that their places are their keys.
+    key = F.when(F.col("live"), F.when(F.col("order_item_id").isNull(), F.col("own_key")).otherwise(F.col("line_key")))
+    rows = rows.withColumn("factkey", key).withColumn("is_new", F.coalesce("live", F.lit(False)) & F.col("factkey").isNull())
+    order = [F.col("is_new").desc(), "order_id", F.col("order_item_id").asc_nulls_first()]
+    placed = with_surrogate_key(rows.select("is_new", *STATE_SCHEMA.names), "place", order, offset)
+    computed = placed.withColumn("factkey", F.when(F.col("is_new"), F.col("place")).otherwise(F.col("factkey")))
 
     bucket = F.floor(F.col("order_id") / orders_per_bucket).cast("long").alias("bucket")
     buckets = ids.select(bucket).distinct()  # the list stays small, see stored_state
-    carried = previous.join(F.broadcast(buckets), "bucket", "left_semi").join(ids, "order_id", "left_anti")
-    written = conform(carried, STATE_SCHEMA).unionByName(computed).select("*", bucket)
-    tables.write_table(written.hint("rebalance", "bucket"), f"{_state_path(root)}/written={batch_id}", partition_col="bucket")
+    written = conform(computed, STATE_SCHEMA).select("*", bucket)  # stored in order, so a task has few buckets
+    if batch_id > 1:
+        carried = previous.join(F.broadcast(buckets), "bucket", "left_semi").join(ids, "order_id", "left_anti")
+        written = written.unionByName(carried.select(*written.columns).hint("rebalance", "bucket"))
+    tables.write_table(written, f"{_state_path(root)}/written={batch_id}", partition_col="bucket")
     others = _bucket_list(spark, root, batch_id - 1).join(buckets, "bucket", "left_anti")
     listed = others.unionByName(buckets.select("bucket", F.lit(batch_id).alias("written")))
     tables.write_table(listed.coalesce(1), _bucket_list_path(root, batch_id))
-    load.write_mark(spark, root, batch_id, TASK, 1, finished=True, max_key=offset + numbered.count())
+    load.write_mark(spark, root, batch_id, TASK, 1, finished=True, max_key=offset + placed.where("is_new").count())
 
 
 def fact_corrected(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

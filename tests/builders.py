@@ -88,3 +88,15 @@ def feeds(spark, customer=(), product=(), supplier=(), order=(), item=()):
         "order": orders(spark, order),
         "order_item": items(spark, item),
     }
+
+
+def counted(rows):
+    """``rows``, and an accumulator of how many of them were read."""
+    seen = rows.sparkSession.sparkContext.accumulator(0)
+
+    def pass_on(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(pass_on, rows.schema), seen

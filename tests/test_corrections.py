@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from builders import feeds, lsn
+from builders import counted, feeds, lsn
 from starload.functions.money import line_amount
 from starload.plans import corrections, load, replica
 from starload.plans.sales import ORDER, ORDER_ITEM, Star, read_changes, resolve_keys
@@ -52,3 +52,18 @@ def test_equals_replicas_with_final_dimensions(spark, sf0001):
     columns = [c for c in found.columns if c != "factkey"]
     expected = rows.withColumn("amount", line_amount("quantity", "unit_price")).select(*columns).collect()
     assert sorted(found.select(*columns).collect(), key=repr) == sorted(expected, key=repr)
+
+
+def test_a_batch_reads_its_changes_once(spark, tmp_path):
+    changes = feeds(  # made-up rows
+        spark,
+        order=[(2, 1, 2, 1, 100, 1, "5.00", 2), (2, 2, 4, 2, 100, 1, "6.00", 3)],
+        item=[(2, 5, 2, 1, 500, 100, 9, "5.00", 1, 2)],
+    )
+    load.run_tasks(spark, changes, str(tmp_path), 1, only=BEFORE)
+    orders, n_orders = counted(changes["order"])
+    lines, n_lines = counted(changes["order_item"])
+    corrections.correct_batch(spark, {"order": orders, "order_item": lines}, str(tmp_path), 1)
+    assert (n_orders.value, n_lines.value) == (2, 1)
+    row = corrections.corrected_fact(spark, str(tmp_path), 1).first()
+    assert (row.factkey, row.order_item_id, row.total_amount) == (1, 500, 6)
