@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ from starload.functions.dates import ts_ntz
 from starload.operators import cdc
 from starload.operators.calendar import date_dimension
 from starload.operators.scd import scd2_merge
-from starload.plans.common import union_all
+from starload.plans.common import at_once, union_all
 from starload.plans.sales import (
     DIMENSIONS,
     ENTITIES,
@@ -248,16 +249,16 @@ def run_tasks(
     run: int = 1,
     fmt: str = "parquet",
 ) -> None:
-    """Run the tasks ``only`` of a batch in order. With ``resume``, finished tasks
-    are kept, unless something that they read is made anew."""
-    chosen, done = set(only), set()
-    for task, inputs in TASKS.items():
-        if task not in chosen:
-            continue
-        if resume and not done & set(inputs) and read_mark(spark, root, batch_id, task) is not None:
-            continue
-        run_task(spark, feeds, root, batch_id, task, cuts, run, fmt)
-        done.add(task)
+    """Run the tasks ``only`` of a batch in order, those that don't need each other
+    at once. With ``resume``, finished tasks are kept, unless something that they
+    read is made anew."""
+    waiting, done = set(only), set()
+    while waiting:
+        ready = [t for t in TASKS if t in waiting and not waiting & set(TASKS[t])]
+        due = [t for t in ready if not resume or done & set(TASKS[t]) or read_mark(spark, root, batch_id, t) is None]
+        at_once(partial(run_task, spark, feeds, root, batch_id, task, cuts, run, fmt) for task in due)
+        waiting -= set(ready)
+        done |= set(due)
 
 
 def load_batch(

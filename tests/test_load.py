@@ -4,11 +4,12 @@ acknowledgements."""
 from __future__ import annotations
 
 import tempfile
+import threading
 
 import pytest
 from pyspark.sql import functions as F
 
-from builders import feeds, lsn
+from builders import counted, feeds, lsn
 from starload.plans import load
 from starload.plans.sales import DIMENSIONS, ORDER_ITEM, Star, read_changes, read_feeds
 from starload.plans.staging import median_lsn
@@ -189,3 +190,16 @@ def test_load_queries_agree_with_the_batch_queries(spark, sf0001):
     resumed = {r.task: (r.run, r.rows_stored) for r in load.resume_load(spark, sf0001).collect()}
     assert resumed["dimdate"] == (1, 6787)
     assert resumed["factorderitem"] == (2, facts.fact_order_item(spark, sf0001).count())
+
+
+def test_independent_tasks_run_at_once(spark, monkeypatch):
+    together, order = threading.Barrier(3, timeout=20), []
+
+    def run_task(spark, feeds, root, batch_id, task, *rest):
+        if task in ("dimcustomer", "dimproduct", "dimsupplier"):
+            together.wait()  # fails unless all three are running
+        order.append(task)
+
+    monkeypatch.setattr(load, "run_task", run_task)
+    load.run_tasks(spark, {}, "unused", 1, resume=False)
+    assert set(order[:2]) == {"staging", "dimdate"} and order[-1] == "factorderitem" and len(order) == 6
