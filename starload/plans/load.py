@@ -157,8 +157,8 @@ def store_staged(rows: DataFrame, root: str, entity: str, batch_id: int, fmt: st
 
 def _staging(spark: SparkSession, feeds: dict[str, DataFrame], root: str, batch_id: int, cuts: Sequence, fmt: str) -> dict:
     lo, hi = batch_range(cuts, batch_id)
-    for spec in ENTITIES:
-        store_staged(feeds[spec.name].where(cdc.lsn_range(lo, hi)), root, spec.name, batch_id, fmt)
+    rows = {s.name: feeds[s.name].where(cdc.lsn_range(lo, hi)) for s in ENTITIES}
+    at_once(partial(store_staged, rows[entity], root, entity, batch_id, fmt) for entity in reversed(rows))  # large ones first
     every = union_all(staged_batch(spark, root, s.name, batch_id, fmt).select("operation") for s in ENTITIES)
     return {"rows_stored": every.count()}
 
@@ -197,18 +197,19 @@ def _fact(spark: SparkSession, root: str, batch_id: int, fmt: str) -> dict:
     tables.write_partition(conform(fact_rows(resolved, batch_id), FACT_SCHEMA), fact_path(root), fmt=fmt)
 
     written = stored_fact(spark, root, fmt).where(F.col("batch_id") == batch_id)
-    totals = written.agg(F.count("*").alias("n"), F.coalesce(F.sum("amount"), F.lit(0)).alias("amount")).first()
+    totals = written.agg(F.count("*").alias("n"), F.coalesce(F.sum("amount"), F.lit(0)).alias("amount"))
     inserted = orders.where(F.col("operation") == OP_INSERT)
-    expected = inserted.agg(F.coalesce(F.sum("total_amount"), F.lit(0))).first()[0]
-    late = items.where(F.col("operation") == OP_INSERT).join(inserted.select("order_id"), "order_id", "left_anti").count()
-
+    expected = inserted.agg(F.coalesce(F.sum("total_amount"), F.lit(0)))
+    late = items.where(F.col("operation") == OP_INSERT).join(inserted.select("order_id"), "order_id", "left_anti")
     acks = union_all(
         cdc.consumed_lsn_text(staged_batch(spark, root, s.name, batch_id, fmt)).withColumn("table_name", F.lit(s.table))
         for s in ENTITIES
     )
     # Rebalancing splits a large table's acknowledgements over tasks.
-    tables.write_table(acks.hint("rebalance", "table_name"), ack_path(root, batch_id), fmt, partition_col="table_name")
-    return {"rows_stored": totals.n, "max_key": offset + totals.n, "late_lines": late, "ok": expected == totals.amount}
+    acks = acks.hint("rebalance", "table_name")
+    acknowledge = partial(tables.write_table, acks, ack_path(root, batch_id), fmt, partition_col="table_name")
+    _, n_late, (n, amount), (total,) = at_once([acknowledge, late.count, totals.first, expected.first])
+    return {"rows_stored": n, "max_key": offset + n, "late_lines": n_late, "ok": total == amount}
 
 
 def run_task(

@@ -203,3 +203,15 @@ def test_independent_tasks_run_at_once(spark, monkeypatch):
     monkeypatch.setattr(load, "run_task", run_task)
     load.run_tasks(spark, {}, "unused", 1, resume=False)
     assert set(order[:2]) == {"staging", "dimdate"} and order[-1] == "factorderitem" and len(order) == 6
+
+
+def test_entities_are_staged_at_once(spark, monkeypatch, tmp_path):
+    together, store = threading.Barrier(5, timeout=20), load.store_staged
+
+    def store_staged(*args):
+        together.wait()
+        store(*args)
+
+    monkeypatch.setattr(load, "store_staged", store_staged)
+    load.run_task(spark, small_feeds(spark), str(tmp_path), 1, "staging")
+    assert load.read_mark(spark, str(tmp_path), 1, "staging").rows_stored == 8
