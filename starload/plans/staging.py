@@ -92,13 +92,11 @@ def median_lsn(changes: DataFrame) -> bytes | None:
     Distinct LSNs are numbered in order with distributed dense keys and the
     middle one is picked, so no LSN list passes through the driver.
     """
-    lsns = changes.select("start_lsn").distinct()
-    n = lsns.count()
+    numbered = with_surrogate_key(changes.select("start_lsn").distinct(), "_pos", [F.col("start_lsn")])
+    n = numbered.count()  # of the stored list, which is not made again
     if n == 0:
         return None
-    k = (n + 1) // 2
-    numbered = with_surrogate_key(lsns, "_pos", [F.col("start_lsn")])
-    row = numbered.where(F.col("_pos") == k).select("start_lsn").first()
+    row = numbered.where(F.col("_pos") == (n + 1) // 2).select("start_lsn").first()
     return bytes(row[0])
 
 

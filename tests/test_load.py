@@ -215,3 +215,8 @@ def test_entities_are_staged_at_once(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(load, "store_staged", store_staged)
     load.run_task(spark, small_feeds(spark), str(tmp_path), 1, "staging")
     assert load.read_mark(spark, str(tmp_path), 1, "staging").rows_stored == 8
+
+
+def test_median_reads_the_changes_once(spark):
+    rows, seen = counted(small_feeds(spark)["order_item"])
+    assert median_lsn(rows) == lsn(2) and seen.value == 3
