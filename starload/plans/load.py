@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from starload.constants import OP_INSERT, OPEN_END
 from starload.functions.dates import ts_ntz
+from starload.functions.lsn import lsn_literal
 from starload.operators import cdc
 from starload.operators.calendar import date_dimension
 from starload.operators.scd import scd2_merge
@@ -48,7 +49,7 @@ from starload.plans.sales import (
     stage,
 )
 from starload.plans.staging import median_lsn
-from starload.schema import conform
+from starload.schema import EntitySpec, conform
 from starload.sources import tables
 from starload.sources.storage import scratch_folder
 
@@ -318,14 +319,26 @@ def purge_batch(spark: SparkSession, source: str, root: str, batch_id: int, fmt:
     """
     if read_mark(spark, root, batch_id, "factorderitem") is None:
         raise FileNotFoundError(f"the fact of batch {batch_id} is not stored under {root}, so nothing may be purged")
-    rows = []
-    for spec in ENTITIES:
+
+    def purge(spec: EntitySpec) -> tuple:
         before = source_copy(spark, source, spec.name, batch_id - 1, fmt)
-        consumed = cdc.consumed_lsns(staged_batch(spark, root, spec.name, batch_id, fmt))
-        tables.write_snapshot(cdc.pending_changes(before, consumed), source, spec.table, batch_id, fmt=fmt)
-        n, left = before.count(), source_copy(spark, source, spec.name, batch_id, fmt).count()
-        rows.append((batch_id, spec.table, n, n - left, left))
-    return rows
+        staged = staged_batch(spark, root, spec.name, batch_id, fmt)
+        first, last = staged.agg(F.min("start_lsn"), F.max("start_lsn")).first()
+        left = before
+        if first is not None:
+            # Only LSNs are compared. Few of the batch's range were not staged, so
+            # the rows themselves mostly need not move.
+            inside = F.coalesce(cdc.lsn_range(hi=last) & (F.col("start_lsn") >= lsn_literal(first)), F.lit(False))
+            unstaged = cdc.pending_changes(before.where(inside).select("start_lsn"), staged).distinct()
+            path = staging_path(root, spec.name, batch_id, "unstaged")
+            tables.write_table(unstaged, path, fmt)
+            stays = tables.table_scan(spark, path, fmt, unstaged.schema).withColumn("_stays", F.lit(True))
+            left = before.join(stays, "start_lsn", "left").where(~inside | F.col("_stays")).select(*before.columns)
+        tables.write_snapshot(left, source, spec.table, batch_id, fmt=fmt)
+        n, n_left = before.count(), source_copy(spark, source, spec.name, batch_id, fmt).count()
+        return batch_id, spec.table, n, n - n_left, n_left
+
+    return at_once(partial(purge, spec) for spec in ENTITIES)
 
 
 def median_cuts(spark: SparkSession, folder: str) -> tuple:
@@ -354,8 +367,8 @@ def load_and_purge(spark: SparkSession, folder: str, root: str | None = None) ->
     the next batch reads what is left."""
     root = root or scratch_folder(spark, "drain")
     source, cuts = f"{root}/source", median_cuts(spark, folder) or (b"",)
-    for entity, changes in read_feeds(spark, folder).items():
-        tables.write_snapshot(changes, source, SPECS[entity].table, 0)
+    feeds = read_feeds(spark, folder)
+    at_once(partial(tables.write_snapshot, feeds[s.name], source, s.table, 0) for s in ENTITIES)
     rows = []
     for batch in (1, 2):
         feeds = {s.name: source_copy(spark, source, s.name, batch - 1) for s in ENTITIES}

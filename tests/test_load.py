@@ -220,3 +220,13 @@ def test_entities_are_staged_at_once(spark, monkeypatch, tmp_path):
 def test_median_reads_the_changes_once(spark):
     rows, seen = counted(small_feeds(spark)["order_item"])
     assert median_lsn(rows) == lsn(2) and seen.value == 3
+
+
+def test_purge_moves_no_rows_to_compare_lsns(spark, tmp_path):
+    source, root, changes = str(tmp_path / "source"), str(tmp_path / "lake"), small_feeds(spark)
+    write_source(spark, changes, source)
+    load.load_batch(spark, changes, root, 1, (lsn(5),))
+    load.purge_batch(spark, source, root, 1)
+    unstaged = spark.read.parquet(load.staging_path(root, "customer", 1, "unstaged"))
+    assert unstaged.count() == 0  # LSN 3 lies behind the last staged one, so it is not compared
+    assert sorted(bytes(r.start_lsn) for r in load.source_copy(spark, source, "customer", 1).collect()) == [lsn(3), lsn(7), lsn(7)]
