@@ -110,8 +110,7 @@ class Shard:
         length = np.diff(offsets)
         norm = K1 * (1 - B + B * length / max(1.0, length.mean()))
         scores = idf[term] * count * (K1 + 1) / (count + norm[piece])
-        self.postings = np.empty(len(piece), [("piece", np.int64), ("score", np.float64)])
-        self.postings["piece"], self.postings["score"] = piece, scores
+        self.pieces, self.scores = piece, scores.astype(np.float64)  # postings, by term
         self.starts = np.searchsorted(term, np.arange(int(size) + 1))
         # A piece's query: its highest-scoring terms.
         order = np.lexsort((-scores, piece))
@@ -120,8 +119,9 @@ class Shard:
 
     def scores_for(self, seed: int, n: int) -> np.ndarray:
         terms = self.queries[seed]
-        postings = np.concatenate([self.postings[a:b] for a, b in zip(self.starts[terms], self.starts[terms + 1], strict=True)])
-        return np.bincount(postings["piece"], postings["score"], n)
+        spans = list(map(slice, self.starts[terms].tolist(), self.starts[terms + 1].tolist()))
+        pieces, scores = (np.concatenate([flat[s] for s in spans]) for flat in (self.pieces, self.scores))
+        return np.bincount(pieces, scores, n)
 
 
 def next_length(total: int, window: int) -> int:

@@ -8,6 +8,7 @@ longest text, never its number of rows.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -16,6 +17,7 @@ import pyarrow.compute as pc
 import xxhash
 
 BATCH_BYTES = 8 << 20
+LETTERS_END = r"([A-Za-zÀ-ÖØ-öø-ÿ])([\x00-\x1f!-@\[-`{-\x7f])"  # a letter, then ASCII that is neither letter nor space
 
 
 def text_slices(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[pa.Array]:
@@ -118,11 +120,12 @@ class ByteBpe:
     """Token ids of whole texts by a byte-level tokenizer file.
 
     The tokenizer's pattern always ends a piece before a single space that
-    follows a word, so distinct words are encoded once with the tokenizers
-    library and their ids are gathered. Texts with runs of spaces or strings of
-    special tokens are encoded as they are. With `plain`, strings of special
-    tokens are ordinary text. `remember` bounds the distinct words kept from one
-    batch to the next; it never changes a result.
+    follows a word, and where letters end. So words are cut after their letters
+    ("end" and "end," share a part), distinct parts are encoded once with the
+    tokenizers library and their ids are gathered. Texts with runs of spaces or
+    strings of special tokens are encoded as they are. With `plain`, strings of
+    special tokens are ordinary text. `remember` bounds the distinct parts kept
+    from one batch to the next; it never changes a result.
     """
 
     def __init__(self, path: str, remember: int = 1_000_000, plain: bool = False):
@@ -136,6 +139,7 @@ class ByteBpe:
         tokens = [self.tokenizer.id_to_token(i) or "" for i in range(size)]
         self.spaced = np.array([t.startswith("\u0120") for t in tokens])  # the byte map's space
         self.memory = WordMemory(self._spaced_words, remember)
+        self.lead = int(self._each([" a"])[0][0])
 
     def _each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Lengths and ids of texts encoded one by one, a few at a time: the
@@ -164,19 +168,35 @@ class ByteBpe:
             lengths = np.insert(lengths, blank, own)
         return lengths, flat
 
+    def _word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Lengths and ids of distinct words without spaces, each led by one space.
+
+        What follows a word's letters is looked up as a word that begins with an
+        "a", whose ids are then left out: "end.\\n" is "end" and "a.\\n".
+        """
+        parts = pc.split_pattern(pc.replace_substring_regex(words, LETTERS_END, r"\1 a\2"), " ")
+        offsets = parts.offsets.to_numpy().astype(np.int64)
+        encoded = pc.dictionary_encode(parts.flatten())
+        starts, lengths, known = self.memory.ids(encoded.dictionary)
+        codes = encoded.indices.to_numpy()
+        lead = np.full(len(codes), self.lead)
+        lead[offsets[:-1]] = 0
+        lengths = lengths[codes] - lead
+        ends = np.concatenate(([0], np.cumsum(lengths)))[offsets]
+        return np.diff(ends), gather(starts[codes] + lead, lengths, known)
+
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """(offsets, ids): text i has ``ids[offsets[i]:offsets[i + 1]]``, with
         `end_id` appended if given."""
-        whole = pc.match_substring(texts, "  ")
-        for token in self.special:
-            whole = pc.or_(whole, pc.match_substring(texts, token))
+        whole = pc.match_substring_regex(texts, "|".join(map(re.escape, ["  ", *self.special])))
         n = len(texts)
         lists = pc.split_pattern(pc.if_else(whole, "", texts), " ")
         offsets = lists.offsets.to_numpy().astype(np.int64)
         offsets = offsets - offsets[0]
         encoded = pc.dictionary_encode(lists.flatten())
         codes, words = encoded.indices.to_numpy().astype(np.int64), encoded.dictionary
-        starts, lengths, known = self.memory.ids(words)
+        lengths, known = self._word_ids(words)
+        starts = np.cumsum(lengths) - lengths
         # After the words follow what each text begins with (or all of it), and the end id.
         first = words.take(pa.array(codes[offsets[:-1]]))
         own, flat = self._each(pc.if_else(whole, texts, first).to_pylist())

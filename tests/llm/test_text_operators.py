@@ -12,6 +12,7 @@ import pytest
 import xxhash
 
 from starload.llm import bpe, packing, quality, simhash, toxicity, wavelet
+from starload.llm.pieces import ByteBpe
 
 ODD = ["", " ", "\n", "a", " a  b ", "x\ty\x0bz", "it's 'll we've", "é ́ İstanbul ΣΑΣ", "<|endoftext|> a<|startoftext|>b",
        "日本語 12345 ½", "a\x1cb \x85 c", "b\n \n c ", "aaaaaaa aaa", "word " * 3000]
@@ -48,6 +49,20 @@ def test_byte_bpe_equals_the_library(end_id):
         assert ids[offsets[i] : offsets[i + 1]].tolist() == expected
 
 
+def test_words_are_encoded_once_whatever_follows_their_letters():
+    own = ByteBpe(tokenizer_file("byte_bpe_50k.json"))
+    words, marks = ["river", "Tür", "año", "stone", "leaf"], [",", ".", "!\n", "'s", "'ll.", "42", "\n\n", "\t(x)", "_", "-é"]
+    rows = [" ".join(["so", *(w + m for w in words for m in marks)])]
+    pick = random.Random(5)
+    rows += ["".join(pick.choice("abZéßσя'`.,\n\t\r[]{}@^~0\x1f\x7f\xa0\u0301 ") for _ in range(60)).replace("  ", " ") for _ in range(3000)]
+    for part in (rows[:1], rows[1:]):
+        offsets, ids = own.encode(pa.array(part, pa.large_string()))
+        for i, text in enumerate(part):
+            assert ids[offsets[i] : offsets[i + 1]].tolist() == own.tokenizer.encode(text, add_special_tokens=False).ids
+        if part == rows[:1]:
+            assert len(own.memory.words) <= len(words) + 2 * len(marks)  # not one for each of the 50 pairs
+
+
 def test_speculative_bpe_equals_the_library():
     own = bpe.word_bpe(tokenizer_file("word_bpe_49k.json"))
     rows = texts(500, seed=2)
