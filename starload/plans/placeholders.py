@@ -18,7 +18,7 @@ from starload.operators.keys import with_surrogate_key
 from starload.operators.lookup import point_in_time
 from starload.plans import load
 from starload.plans.common import union_all
-from starload.plans.sales import DIMENSIONS, FACT_SCHEMA, fact_rows, keyed_lines, order_lines, read_feeds
+from starload.plans.sales import DIMENSIONS, FACT_SCHEMA, fact_rows, keyed_lines, order_lines as pair_lines, read_feeds
 from starload.schema import conform
 from starload.sources import tables
 from starload.sources.storage import scratch_folder
@@ -67,7 +67,7 @@ def placeholders(spark: SparkSession, root: str, batch_id: int, fmt: str = "parq
     dimension's keys in id order."""
     dims = {s.name: load.stored_dimension(spark, root, s.name, batch_id, fmt) for s in DIMENSIONS}
     path = scratch_folder(spark, "unanswered")
-    found = unanswered(order_lines(*_open_orders(spark, root, batch_id, fmt)), dims)
+    found = unanswered(pair_lines(*_open_orders(spark, root, batch_id, fmt)), dims)
     tables.write_table(found, path)
     missing, parts = tables.table_scan(spark, path, schema=found.schema), []
     for spec in DIMENSIONS:
